@@ -186,9 +186,10 @@ __all__ = [
 
 _V = ", ".join(f't."V{i}"' for i in range(1, 29))
 
-# Reference SQL (DuckDB) of the prepared transaction table.
-PREPARED_TRANSACTIONS_SQL = INGESTED_VIEWS_SQL + f""",
-tx AS (SELECT DISTINCT * FROM transactions_i),
+# Reference SQL (DuckDB) of the prepared table body; it reads the ``<table>_i``
+# views of ``INGESTED_VIEWS_SQL`` and can be nested as a subquery.
+PREPARED_SELECT_SQL = f"""
+WITH tx AS (SELECT DISTINCT * FROM transactions_i),
 tx_kept AS (
   SELECT * FROM tx WHERE NOT EXISTS (
     SELECT 1 FROM denied_pairs_i d
@@ -217,3 +218,8 @@ JOIN dv ON dv.device_id = t.device_id
 LEFT JOIN cu ON cu.customer_id = t.customer_id
 WHERE cu.name IS NOT NULL
 """
+
+# Reference SQL (DuckDB) of the prepared transaction table.
+PREPARED_TRANSACTIONS_SQL = INGESTED_VIEWS_SQL + f"""
+SELECT * FROM ({PREPARED_SELECT_SQL}) prepared
+"""
