@@ -88,5 +88,16 @@ def is_local_fs(path: str) -> bool:
 
 __all__ = [
     "RECOMMENDED_CONF", "build_session", "ensure_checkpoint_dir", "work_path",
-    "fresh_work_path", "local_path", "path_exists", "is_local_fs",
+    "fresh_work_path", "local_path", "path_exists", "is_local_fs", "materialize",
 ]
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where a costly intermediate (the prepared table) feeds several
+    aggregations: it is computed once, and a lost executor re-reads the saved
+    files instead of replaying the whole plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
