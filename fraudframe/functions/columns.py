@@ -71,6 +71,7 @@ def digamma(col: str | Column) -> Column:
 
 def digamma_value(n: float) -> float:
     """Digamma of a positive integer, on the driver (for scalars)."""
+    n = float(n)
     if n <= 20:
         return DIGAMMA_TABLE[int(n) - 1]
     return (math.log(n) - 1 / (2 * n) - 1 / (12 * n * n) + 1 / (120 * n ** 4)

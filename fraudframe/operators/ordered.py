@@ -20,14 +20,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per group used to spread ordered computations.
-DEFAULT_BUCKETS = 64
+# Buckets per group used to spread ordered computations. Each bucket is one
+# window task, so a group of any size is cut into this many independent sorts.
+DEFAULT_BUCKETS = 32
+# Rank accuracy of the bucket cut points; only bucket balance depends on it.
+CUT_ACCURACY = 1000
 
 
 def _bucket_cuts(df: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     return df.groupBy(*by).agg(
-        F.percentile_approx(F.col(value), probs, 10_000).alias("__cuts"))
+        F.percentile_approx(F.col(value), probs, CUT_ACCURACY).alias("__cuts"))
 
 
 def assign_buckets(df: DataFrame, by: Sequence[str], value: str,
@@ -58,7 +61,7 @@ def running_totals(df: DataFrame, by: Sequence[str], value: str, order: Sequence
     """
     by = list(by)
     w = F.col(weight) if weight else F.lit(1)
-    b = assign_buckets(df.withColumn("__w", w.cast("bigint")), by, value, buckets)
+    b = assign_buckets(df.withColumn("__w", w.cast("bigint")), by, value, buckets).persist()
     local = Window.partitionBy(*by, "__bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     b = b.withColumn("__local", F.sum("__w").over(local) - F.col("__w"))
