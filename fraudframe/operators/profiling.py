@@ -496,3 +496,24 @@ def approx_distinct(df: DataFrame, table_name: str, cols: Sequence[str],
         for i, c in enumerate(cols)])).alias("s")
     return agg.select(stack).select(F.lit(table_name).alias("table_name"), "s.column_name",
                                     "s.approx_distinct")
+
+
+def compare_multisets(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Whether two tables hold the same rows on ``cols``, as multisets.
+
+    Both sides are tagged and aggregated together by their full row (NULL
+    equals NULL), so one shuffle finds each distinct row's copies on either
+    side; a row repeated on one side is matched copy by copy.
+    """
+    cols = list(cols)
+    tagged = left.select(*cols, F.lit(1).alias("__l"), F.lit(0).alias("__r")).unionByName(
+        right.select(*cols, F.lit(0).alias("__l"), F.lit(1).alias("__r")))
+    per_row = tagged.groupBy(*cols).agg(F.sum("__l").alias("l"), F.sum("__r").alias("r"))
+    extra_l = F.greatest(F.col("l") - F.col("r"), F.lit(0))
+    extra_r = F.greatest(F.col("r") - F.col("l"), F.lit(0))
+    return per_row.agg(
+        F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("rows_left"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_right"),
+        F.coalesce(F.sum(extra_l), F.lit(0)).cast("bigint").alias("unmatched_left"),
+        F.coalesce(F.sum(extra_r), F.lit(0)).cast("bigint").alias("unmatched_right"),
+    ).select("*", ((F.col("unmatched_left") == 0) & (F.col("unmatched_right") == 0)).alias("same"))

@@ -199,23 +199,9 @@ def linked_on_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_labelled_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Multiset comparison of transactions and credit card rows on shared columns.
-
-    Both sides are tagged and aggregated together by their full row, so one
-    shuffle finds each distinct row's copies on the left and on the right.
-    """
+    """Multiset comparison of transactions and credit card rows on shared columns."""
     t = load_tables(spark, tables_dir, ["transactions", "creditcard"])
-    shared = TRANSACTION_NUMERIC
-    left = t["transactions"].select(*shared, F.lit(1).alias("__l"), F.lit(0).alias("__r"))
-    right = t["creditcard"].select(*shared, F.lit(0).alias("__l"), F.lit(1).alias("__r"))
-    per_row = left.unionByName(right).groupBy(*shared).agg(
-        F.sum("__l").alias("l"), F.sum("__r").alias("r"))
-    return per_row.agg(
-        F.sum("l").cast("bigint").alias("rows_left"),
-        F.sum("r").cast("bigint").alias("rows_right"),
-        F.sum(F.greatest(F.col("l") - F.col("r"), F.lit(0))).cast("bigint").alias("unmatched_left"),
-        F.sum(F.greatest(F.col("r") - F.col("l"), F.lit(0))).cast("bigint").alias("unmatched_right"),
-    ).select("*", ((F.col("unmatched_left") == 0) & (F.col("unmatched_right") == 0)).alias("same"))
+    return prof.compare_multisets(t["transactions"], t["creditcard"], TRANSACTION_NUMERIC)
 
 
 def transaction_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
