@@ -42,12 +42,23 @@ def assign_buckets(df: DataFrame, by: Sequence[str], value: str,
     """
     by = list(by)
     cuts = _bucket_cuts(df, by, value, buckets)
-    joined = df.join(F.broadcast(cuts), by, "left") if by else df.crossJoin(F.broadcast(cuts))
-    v = F.col(value)
-    return joined.withColumn(
-        "__bucket",
-        F.coalesce(F.size(F.filter(F.col("__cuts"), lambda c: c < v)), F.lit(0)),
-    ).drop("__cuts")
+    joined = df.join(F.broadcast(cuts), by, "left")
+    bucket = _count_below(F.col("__cuts"), F.col(value), 0, buckets - 1)
+    return joined.withColumn("__bucket", F.coalesce(bucket, F.lit(0))).drop("__cuts")
+
+
+def _count_below(cuts, v, lo: int, hi: int):
+    """Number of the sorted ``cuts[lo:hi]`` below ``v``, as a binary search.
+
+    The expression is a balanced tree of comparisons, so each row evaluates
+    only log2(buckets) of them, all inside generated code.
+    """
+    if lo >= hi:
+        return F.lit(0)
+    mid = (lo + hi) // 2
+    below = F.element_at(cuts, mid + 1) < v
+    return F.when(below, F.lit(mid + 1 - lo) + _count_below(cuts, v, mid + 1, hi)).otherwise(
+        _count_below(cuts, v, lo, mid))
 
 
 def running_totals(df: DataFrame, by: Sequence[str], value: str, order: Sequence[str],
