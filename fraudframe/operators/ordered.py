@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # window task, so a group of any size is cut into this many independent sorts.
 DEFAULT_BUCKETS = 32
 # Rank accuracy of the bucket cut points; only bucket balance depends on it.
-CUT_ACCURACY = 1000
+CUT_ACCURACY = 100
 
 
 def _bucket_cuts(df: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:

@@ -48,6 +48,32 @@ def select_by_type(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> Dat
     return df.select(*cols)
 
 
+def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct non-NULL values per column, for many columns in one shuffle.
+
+    Several ``count_distinct`` in one aggregation make Spark copy every row
+    once per column before aggregating; going long-form instead shuffles each
+    (column, value) pair once, after map-side combining of repeated values.
+    Values compare exactly (doubles after folding -0.0 into 0.0).
+    """
+    cols = list(cols)
+    as_text = []
+    for c in cols:
+        dt = df.schema[c].dataType
+        x = F.col(c)
+        if isinstance(dt, (T.DoubleType, T.FloatType)):
+            x = x + F.lit(0.0)
+        as_text.append(x.cast("string").alias(c))
+    long = df.select(*as_text).unpivot([], cols, "column_name", "value")
+    per_value = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("__n"))
+    counted = per_value.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
+    spark = df.sparkSession
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(counted, "column_name", "left").select(
+        "column_name", F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct"))
+
+
 def schema_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Position, name, type and non-NULL count of each column, with the row count."""
     fields = df.schema.fields
@@ -114,14 +140,10 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
 def uniqueness_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct non-NULL values per column and their percent of all rows."""
     cols = _present(df, cols)
-    agg = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[F.count_distinct(F.col(c)).alias(f"__d{i}") for i, c in enumerate(cols)])
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").alias("distinct"))
-        for i, c in enumerate(cols)])).alias("s")
-    return agg.select("__rows", stack).select(
-        "s.column_name", "s.distinct",
-        (F.lit(100.0) * F.col("s.distinct") / F.col("__rows")).alias("percent"))
+    rows = df.agg(F.count(F.lit(1))).first()[0]
+    return distinct_counts(df, cols).select(
+        "column_name", "distinct",
+        (F.lit(100.0) * F.col("distinct") / F.lit(rows)).alias("percent"))
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = True) -> DataFrame:
@@ -166,13 +188,10 @@ def distinct_values(df: DataFrame, cols: Sequence[str], n: int = 10) -> DataFram
 
 def constant_columns(df: DataFrame, table_name: str, cols: Sequence[str]) -> DataFrame:
     """Distinct non-NULL values per column; constant when at most one."""
-    agg = df.agg(*[F.count_distinct(F.col(c)).alias(f"__d{i}") for i, c in enumerate(cols)])
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").alias("distinct_non_null"))
-        for i, c in enumerate(cols)])).alias("s")
-    return agg.select(stack).select(
-        F.lit(table_name).alias("table_name"), "s.column_name", "s.distinct_non_null",
-        (F.col("s.distinct_non_null") <= 1).alias("is_constant"))
+    return distinct_counts(df, cols).select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        F.col("distinct").alias("distinct_non_null"),
+        (F.col("distinct") <= 1).alias("is_constant"))
 
 
 def column_moments(long: DataFrame, by: Sequence[str] = ("column_name",)) -> DataFrame:
@@ -456,34 +475,40 @@ def top_categories(df: DataFrame, col: str, n: int = 20) -> DataFrame:
 
 
 def quality_report(df: DataFrame, table_name: str) -> DataFrame:
-    """Type, NULLs, distinct values and value range or text length per column."""
+    """Type, NULLs, distinct values and value range or text length per column.
+
+    One long-form pass: every (column, value) pair is counted once after
+    map-side combining, and the per-column figures come from those counts.
+    """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs += [F.count_if(c.isNull()).alias(f"__n{i}"), F.count_distinct(c).alias(f"__d{i}")]
-        if isinstance(f.dataType, T.NumericType):
-            aggs += [F.min(c).cast("double").alias(f"__lo{i}"),
-                     F.max(c).cast("double").alias(f"__hi{i}")]
-        elif isinstance(f.dataType, T.StringType):
-            aggs += [F.min(F.char_length(c)).alias(f"__lo{i}"),
-                     F.max(F.char_length(c)).alias(f"__hi{i}")]
-    agg = df.agg(*aggs)
-    entries = []
-    for i, f in enumerate(fields):
-        num = isinstance(f.dataType, T.NumericType)
-        txt = isinstance(f.dataType, T.StringType)
-        entries.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"__n{i}").alias("nulls"), F.col(f"__d{i}").alias("distinct_non_null"),
-            (F.col(f"__lo{i}") if num else F.lit(None).cast("double")).alias("min_value"),
-            (F.col(f"__hi{i}") if num else F.lit(None).cast("double")).alias("max_value"),
-            (F.col(f"__lo{i}").cast("int") if txt else F.lit(None).cast("int")).alias("min_length"),
-            (F.col(f"__hi{i}").cast("int") if txt else F.lit(None).cast("int")).alias("max_length"),
-        ))
-    return agg.select(F.explode(F.array(*entries)).alias("e")).select(
-        F.lit(table_name).alias("table_name"), "e.*")
+    as_text = []
+    for f in fields:
+        x = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            x = x + F.lit(0.0)
+        as_text.append(x.cast("string").alias(f.name))
+    names = [f.name for f in fields]
+    long = df.select(*as_text).unpivot([], names, "column_name", "value")
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
+    v = F.col("value")
+    per_column = per_value.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count(v).alias("distinct_non_null"),
+        F.min(v.try_cast("double")).alias("__lo"), F.max(v.try_cast("double")).alias("__hi"),
+        F.min(F.char_length(v)).alias("__llo"), F.max(F.char_length(v)).alias("__lhi"))
+    kinds = df.sparkSession.createDataFrame(
+        [(f.name, i, f.dataType.simpleString(), isinstance(f.dataType, T.NumericType),
+          isinstance(f.dataType, T.StringType)) for i, f in enumerate(fields)],
+        "column_name string, __pos int, data_type string, __num boolean, __txt boolean")
+    out = kinds.join(per_column, "column_name", "left")
+    return out.select(
+        F.lit(table_name).alias("table_name"), "column_name", "data_type",
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce("distinct_non_null", F.lit(0)).cast("bigint").alias("distinct_non_null"),
+        F.when(F.col("__num"), F.col("__lo")).alias("min_value"),
+        F.when(F.col("__num"), F.col("__hi")).alias("max_value"),
+        F.when(F.col("__txt"), F.col("__llo")).cast("int").alias("min_length"),
+        F.when(F.col("__txt"), F.col("__lhi")).cast("int").alias("max_length"))
 
 
 def approx_distinct(df: DataFrame, table_name: str, cols: Sequence[str],

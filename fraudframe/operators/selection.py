@@ -68,7 +68,7 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "Cla
     spark = df.sparkSession
     base = _labelled_long(df, features, label)
     rows = base.groupBy("column_name").agg(F.count(F.lit(1)).alias("rows"))
-    long = tie_broken_values(base, seed)
+    long = tie_broken_values(base, seed).persist()
     sizes = long.groupBy("column_name", "y").agg(F.count(F.lit(1)).alias("n_c"))
     long = (long.join(F.broadcast(sizes.where(F.col("n_c") > 1)), ["column_name", "y"])
             .withColumn("k", F.least(F.lit(k), F.col("n_c") - 1)))

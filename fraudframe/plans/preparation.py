@@ -29,7 +29,7 @@ from fraudframe.operators.joins import (
 from fraudframe.sources.ingest import (
     INGESTED_VIEWS_SQL, ingest_raw_tables, load_tables, read_table,
 )
-from fraudframe.sources.tables import SOURCE_TABLES
+from fraudframe.sources.tables import SCHEMAS, SOURCE_TABLES
 
 # Renames applied once both country columns sit side by side.
 COUNTRY_RENAMES = {"country_x": "merchant_country", "country_y": "customer_country"}
@@ -121,15 +121,15 @@ def audit(tables: Mapping[str, DataFrame], denied_pairs: DataFrame,
           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows before and after each cleaning step, and the fraud rows each removes.
 
-    All stage counts are one query: the branches share their de-duplication and
-    join shuffles, which Spark computes once and reuses.
+    Each stage's result is persisted (memory, spilling to disk) so every count
+    reads it instead of recomputing the de-duplication and join shuffles.
     """
-    cleaned = {name: deduplicate(tables[name]) for name in SOURCE_TABLES}
+    cleaned = {name: deduplicate(tables[name]).persist() for name in SOURCE_TABLES}
     tx_after = exclude_key_pairs(cleaned["transactions"], denied_pairs,
-                                 max_rows=max_broadcast_rows)
+                                 max_rows=max_broadcast_rows).persist()
     merged = merge_six(tx_after, cleaned["locations"], cleaned["flags"],
                        cleaned["time_table"], cleaned["devices"], cleaned["customers"],
-                       max_broadcast_rows)
+                       max_broadcast_rows).select("Class", "name").persist()
     final = drop_missing(merged, ["name"])
     parts = []
     for name in SOURCE_TABLES:
@@ -223,3 +223,75 @@ WHERE cu.name IS NOT NULL
 PREPARED_TRANSACTIONS_SQL = INGESTED_VIEWS_SQL + f"""
 SELECT * FROM ({PREPARED_SELECT_SQL}) prepared
 """
+
+_TX_COLUMNS = ", ".join(f't."{f}"' for f in SCHEMAS["transactions"].fieldNames())
+
+# Reference SQL (DuckDB) of the uncleaned six-table merge, as a nestable body.
+INTEGRATED_SIX_SELECT_SQL = f"""
+SELECT {_TX_COLUMNS}, l.ip_address, l.country AS country_x, l.city, l.zip_code, l.merchant,
+       f.is_flagged, f.rule_code, f.risk_score, m.tx_time, m.received_at, m.channel,
+       d.browser, d.os, d.device_type, d.user_agent, d.first_seen,
+       c.name, c.age, c.email, c.phone, c.country AS country_y, c.credit_score, c.join_date
+FROM transactions_i t
+JOIN locations_i l ON l.transaction_id = t.transaction_id
+JOIN flags_i f ON f.transaction_id = t.transaction_id
+JOIN time_table_i m ON m.transaction_id = t.transaction_id
+JOIN devices_i d ON d.device_id = t.device_id
+LEFT JOIN customers_i c ON c.customer_id = t.customer_id
+"""
+
+INTEGRATED_SIX_SQL = INGESTED_VIEWS_SQL + "\n" + INTEGRATED_SIX_SELECT_SQL
+
+_TX_TEXT_ID = ", ".join(
+    f't."{f}"' if f != "customer_id" else 'CAST(t.customer_id AS VARCHAR) AS customer_id'
+    for f in SCHEMAS["transactions"].fieldNames())
+
+INTEGRATED_THREE_SQL = INGESTED_VIEWS_SQL + f""",
+tx AS (SELECT DISTINCT * FROM transactions_i),
+kept AS (SELECT * FROM tx WHERE NOT EXISTS (
+  SELECT 1 FROM denied_pairs_i d
+  WHERE d.transaction_id = tx.transaction_id AND d.customer_id = tx.customer_id))
+SELECT {_TX_TEXT_ID}, l.ip_address, l.country AS merchant_country, l.city, l.zip_code,
+       l.merchant, c.name, c.age, c.email, c.phone, c.country AS customer_country,
+       c.credit_score, c.join_date
+FROM kept t JOIN locations_i l ON l.transaction_id = t.transaction_id
+JOIN customers_i c ON c.customer_id = t.customer_id
+"""
+
+CLEANING_AUDIT_SQL = INGESTED_VIEWS_SQL + """,
+tx AS (SELECT DISTINCT * FROM transactions_i),
+kept AS (SELECT * FROM tx WHERE NOT EXISTS (
+  SELECT 1 FROM denied_pairs_i d
+  WHERE d.transaction_id = tx.transaction_id AND d.customer_id = tx.customer_id)),
+loc AS (SELECT DISTINCT * FROM locations_i), fl AS (SELECT DISTINCT * FROM flags_i),
+tt AS (SELECT DISTINCT * FROM time_table_i), dv AS (SELECT DISTINCT * FROM devices_i),
+cu AS (SELECT DISTINCT * FROM customers_i),
+merged AS (SELECT t.Class, cu.name FROM kept t
+  JOIN loc ON loc.transaction_id = t.transaction_id
+  JOIN fl ON fl.transaction_id = t.transaction_id
+  JOIN tt ON tt.transaction_id = t.transaction_id
+  JOIN dv ON dv.device_id = t.device_id
+  LEFT JOIN cu ON cu.customer_id = t.customer_id),
+steps AS (
+  SELECT 'dedup_transactions' AS step, (SELECT count(*) FROM transactions_i) AS b,
+         (SELECT count(*) FROM tx) AS a,
+         (SELECT count_if(Class = 1) FROM transactions_i) - (SELECT count_if(Class = 1) FROM tx) AS f
+  UNION ALL SELECT 'dedup_locations', (SELECT count(*) FROM locations_i),
+         (SELECT count(*) FROM loc), NULL
+  UNION ALL SELECT 'dedup_flags', (SELECT count(*) FROM flags_i), (SELECT count(*) FROM fl), NULL
+  UNION ALL SELECT 'dedup_time_table', (SELECT count(*) FROM time_table_i),
+         (SELECT count(*) FROM tt), NULL
+  UNION ALL SELECT 'dedup_devices', (SELECT count(*) FROM devices_i), (SELECT count(*) FROM dv), NULL
+  UNION ALL SELECT 'dedup_customers', (SELECT count(*) FROM customers_i),
+         (SELECT count(*) FROM cu), NULL
+  UNION ALL SELECT 'denylist', (SELECT count(*) FROM tx), (SELECT count(*) FROM kept),
+         (SELECT count_if(Class = 1) FROM tx) - (SELECT count_if(Class = 1) FROM kept)
+  UNION ALL SELECT 'join', (SELECT count(*) FROM kept), (SELECT count(*) FROM merged),
+         (SELECT count_if(Class = 1) FROM kept) - (SELECT count_if(Class = 1) FROM merged)
+  UNION ALL SELECT 'drop_missing_name', (SELECT count(*) FROM merged),
+         (SELECT count(*) FROM merged WHERE name IS NOT NULL),
+         (SELECT count_if(Class = 1) FROM merged)
+           - (SELECT count_if(Class = 1) FROM merged WHERE name IS NOT NULL))
+SELECT step, b AS rows_before, a AS rows_after, b - a AS rows_removed,
+       CAST(f AS BIGINT) AS fraud_removed FROM steps
+"""

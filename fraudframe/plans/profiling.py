@@ -16,7 +16,7 @@ from fraudframe.operators import profiling as prof
 from fraudframe.operators.cleaning import deduplicate, impute_mean
 from fraudframe.operators.joins import DEFAULT_BROADCAST_ROWS, join_small, join_with_suffixes
 from fraudframe.plans.preparation import integrated_six, prepared_transactions
-from fraudframe.plans.preparation import PREPARED_SELECT_SQL
+from fraudframe.plans.preparation import INTEGRATED_SIX_SELECT_SQL, PREPARED_SELECT_SQL
 from fraudframe.sources.ingest import INGESTED_VIEWS_SQL, load_tables, read_table
 from fraudframe.sources.tables import (
     NUMERIC_FEATURES, RAW_TABLES, SCHEMAS, SOURCE_TABLES, TABLE_KEYS,
@@ -561,3 +561,48 @@ prepared AS (SELECT * FROM ({PREPARED_SELECT_SQL}) p WHERE Class IS NOT NULL)
     f"count_if(Class = 1) / count(*) AS fraud_rate FROM prepared GROUP BY {c}"
     for c in ["merchant_country", "customer_country", "city", "merchant", "channel",
               "device_type", "browser"])
+
+MISSING_REPORT_SQL = INGESTED_VIEWS_SQL + f""",
+merged AS ({INTEGRATED_SIX_SELECT_SQL})
+SELECT column_name, missing, 100.0 * missing / (SELECT count(*) FROM merged) AS percent FROM (
+""" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({_q(c)}) AS missing FROM merged"
+    for c in (SCHEMAS["transactions"].fieldNames()
+              + ["ip_address", "country_x", "city", "zip_code", "merchant", "is_flagged",
+                 "rule_code", "risk_score", "tx_time", "received_at", "channel", "browser", "os",
+                 "device_type", "user_agent", "first_seen", "name", "age", "email", "phone",
+                 "country_y", "credit_score", "join_date"])) + ") WHERE missing > 0"
+
+TABLE_QUALITY_REPORT_SQL = INGESTED_VIEWS_SQL + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' "
+    f"AS data_type, count(*) - count({_q(f.name)}) AS nulls, "
+    f"count(DISTINCT {_q(f.name)}) AS distinct_non_null, "
+    + (f"CAST(min({_q(f.name)}) AS DOUBLE) AS min_value, CAST(max({_q(f.name)}) AS DOUBLE) "
+       f"AS max_value, " if f.dataType.simpleString() in ("double", "bigint")
+       else "CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value, ")
+    + (f"CAST(min(length({_q(f.name)})) AS INTEGER) AS min_length, "
+       f"CAST(max(length({_q(f.name)})) AS INTEGER) AS max_length"
+       if f.dataType.simpleString() == "string"
+       else "CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length")
+    + f" FROM {t}_i" for t in RAW_TABLES for f in SCHEMAS[t].fields)
+
+PREPARED_UNIQUENESS_SQL = INGESTED_VIEWS_SQL + f""",
+prepared AS ({PREPARED_SELECT_SQL}),
+dup AS (SELECT (SELECT count(*) FROM prepared)
+               - (SELECT count(*) FROM (SELECT DISTINCT * FROM prepared)) AS d)
+""" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct, "
+    f"100.0 * count(DISTINCT {c}) / count(*) AS percent, (SELECT d FROM dup) AS duplicated_rows "
+    f"FROM prepared" for c in ["transaction_id", "customer_id", "device_id"])
+
+TARGET_CORRELATION_EXTREMES_SQL = TARGET_CORRELATION_SQL.replace(
+    "\nSELECT column_name, r,", "\n, ranked AS (SELECT column_name, r,", 1) + """)
+SELECT 'top' AS end, column_name, rank AS position, r FROM ranked WHERE rank <= 15
+UNION ALL
+SELECT 'bottom', column_name, rank, r FROM ranked WHERE rank > (SELECT max(rank) FROM ranked) - 15"""
+
+PREVIEW_ROWS_SQL = INGESTED_VIEWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY transaction_id ASC NULLS FIRST, customer_id ASC NULLS FIRST,
+       Amount ASC NULLS FIRST) AS INTEGER) AS position, * FROM transactions_i
+ORDER BY transaction_id ASC NULLS FIRST, customer_id ASC NULLS FIRST, Amount ASC NULLS FIRST
+LIMIT 5"""
