@@ -151,45 +151,80 @@ HSIC_CELL_REACH = 8
 HSIC_TERMS = 13
 
 
-def _hsic_moments(weighted: DataFrame) -> DataFrame:
-    """Per (column, cell): sums of w * exp(-u^2 - 2 D u) * u^k for all D and k."""
-    u = F.col("u")
-    aggs = []
-    for d in range(-HSIC_CELL_REACH, HSIC_CELL_REACH + 1):
-        e = F.col("w") * F.exp(-u * u - 2.0 * d * u)
-        for k in range(HSIC_TERMS):
-            term = e if k == 0 else e * F.pow(u, float(k))
-            aggs.append(F.sum(term).alias(f"m_{d + HSIC_CELL_REACH}_{k}"))
-    return weighted.groupBy("column_name", "cell").agg(*aggs)
+HSIC_MOMENTS_SCHEMA = "column_name string, cell bigint, j int, v double"
+
+
+def _hsic_moments(cells: DataFrame) -> DataFrame:
+    """Per (column, cell, j): the cell's moment ``j = (D + reach) * terms + k``,
+    the sum of w * exp(-u^2 - 2 D u) * u^k.
+
+    Each task turns its Arrow batches into the moment matrix with NumPy and
+    adds it up per cell, emitting one row per (cell, moment); Spark then adds
+    the per-task partials. Rows never leave their task, only per-cell sums do.
+    """
+    import numpy as np
+    import pandas as pd
+
+    ds = np.arange(-HSIC_CELL_REACH, HSIC_CELL_REACH + 1, dtype="float64")
+    ks = np.arange(HSIC_TERMS, dtype="float64")
+    width = len(ds) * HSIC_TERMS
+
+    def partial(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            u = pdf["u"].to_numpy("float64")
+            w = pdf["w"].to_numpy("float64")
+            e = w[:, None] * np.exp(-(u * u)[:, None] - 2.0 * u[:, None] * ds[None, :])
+            powers = u[:, None] ** ks[None, :]
+            m = (e[:, :, None] * powers[:, None, :]).reshape(len(u), width)
+            groups = pdf.groupby(["column_name", "cell"], sort=False).indices
+            names, cells_, blocks = [], [], []
+            for (name, cell), rows in groups.items():
+                names.append(name)
+                cells_.append(cell)
+                blocks.append(m[rows].sum(axis=0))
+            sums = np.vstack(blocks)
+            g = len(names)
+            yield pd.DataFrame({
+                "column_name": np.repeat(np.array(names, dtype=object), width),
+                "cell": np.repeat(np.array(cells_, dtype="int64"), width),
+                "j": np.tile(np.arange(width, dtype="int32"), g),
+                "v": sums.reshape(g * width)})
+
+    parts = cells.select("column_name", "cell", "u", "w").mapInPandas(
+        partial, HSIC_MOMENTS_SCHEMA)
+    return parts.groupBy("column_name", "cell", "j").agg(F.sum("v").alias("v"))
 
 
 def hsic_sums(weighted: DataFrame) -> DataFrame:
     """``sum_ij w_i w_j exp(-(x_i - x_j)^2)`` per column from (column, x, w) rows.
 
     Exact to about 1e-13 relative: each unit cell's moments are paired with
-    those of the cells up to ``HSIC_CELL_REACH`` away.
+    those of the cells up to ``HSIC_CELL_REACH`` away. Rows only feed the
+    per-cell moments; the pairing works on cells, whose number is bounded by
+    the value range.
     """
     cells = weighted.select(
         "column_name", F.floor("x").cast("bigint").alias("cell"),
         (F.col("x") - F.floor("x") - 0.5).alias("u"), "w")
-    mom = _hsic_moments(cells).cache()
-    left = mom.select("column_name", "cell",
-                      F.explode(F.sequence(F.lit(-HSIC_CELL_REACH), F.lit(HSIC_CELL_REACH)))
-                      .alias("D"), *[c for c in mom.columns if c.startswith("m_")])
-    right = mom.select("column_name", F.col("cell").alias("__b"),
-                       *[F.col(c).alias("r" + c) for c in mom.columns if c.startswith("m_")])
-    joined = left.withColumn("__b", F.col("cell") - F.col("D")).join(
-        right, ["column_name", "__b"])
-    total = F.lit(0.0)
-    for d in range(-HSIC_CELL_REACH, HSIC_CELL_REACH + 1):
-        inner = F.lit(0.0)
-        for k in range(HSIC_TERMS):
-            ck = (2.0 ** k) / math.factorial(k)
-            a = F.col(f"m_{d + HSIC_CELL_REACH}_{k}")
-            b = F.col(f"rm_{-d + HSIC_CELL_REACH}_{k}")
-            inner = inner + F.lit(ck) * a * b
-        total = total + F.when(F.col("D") == d, F.lit(math.exp(-d * d)) * inner).otherwise(0.0)
-    return joined.groupBy("column_name").agg(F.sum(total).alias("s"))
+    mom = _hsic_moments(cells)
+    packed = (mom.groupBy("column_name", "cell")
+              .agg(F.sort_array(F.collect_list(F.struct("j", "v"))).alias("__jv"))
+              .select("column_name", "cell", F.col("__jv.v").alias("m")).persist())
+    reach = HSIC_CELL_REACH
+    left = packed.select("column_name", "cell", "m",
+                         F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("D"))
+    left = left.withColumn("__b", F.col("cell") - F.col("D"))
+    right = packed.select("column_name", F.col("cell").alias("__b"), F.col("m").alias("__rm"))
+    joined = left.join(right, ["column_name", "__b"])
+    la = F.slice("m", (F.col("D") + reach) * HSIC_TERMS + 1, F.lit(HSIC_TERMS))
+    rb = F.slice("__rm", (reach - F.col("D")) * HSIC_TERMS + 1, F.lit(HSIC_TERMS))
+    coef = F.array(*[F.lit((2.0 ** k) / math.factorial(k)) for k in range(HSIC_TERMS)])
+    terms = F.zip_with(F.zip_with(la, rb, lambda a, b: a * b), coef, lambda a, c: a * c)
+    inner = F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
+    contrib = F.exp(-(F.col("D") * F.col("D")).cast("double")) * inner
+    return joined.groupBy("column_name").agg(F.sum(contrib).alias("s"))
 
 
 def hsic(df: DataFrame, features: Sequence[str], label: str = "Class",
