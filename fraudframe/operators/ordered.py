@@ -130,3 +130,64 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
     per_q = per_q.withColumn("__qv", F.col("__vlo") + frac * (F.col("__vhi") - F.col("__vlo")))
     return per_q.groupBy(*by).agg(
         *[F.max(F.when(F.col("__q") == n, F.col("__qv"))).alias(n) for n in names])
+
+
+def count_points_below(points: DataFrame, probes: DataFrame, by: Sequence[str], value: str,
+                       strict: str, keys: Sequence[str], out: str = "below",
+                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """For each probe, the points of its group below its value.
+
+    ``points`` and ``probes`` share the ``by`` columns and ``value``; a probe
+    with ``strict`` true counts points ``< value``, otherwise ``<= value``.
+    ``keys`` (with ``by``) identify each probe and are returned with ``out``.
+    Points and probes are cut into the same value-range buckets; inside a
+    bucket NumPy's ``searchsorted`` counts the points below each probe, and the
+    point totals of all earlier buckets are added from a small per-bucket
+    table. Each bucket is one independent task.
+    """
+    import numpy as np
+    import pandas as pd
+
+    by = list(by)
+    cuts = _bucket_cuts(points, by, value, buckets)
+
+    def bucketed(df):
+        joined = df.join(F.broadcast(cuts), by, "left")
+        bucket = _count_below(F.col("__cuts"), F.col(value), 0, buckets - 1)
+        return joined.withColumn("__bucket", F.coalesce(bucket, F.lit(0))).drop("__cuts")
+
+    keys = list(keys)
+    key_fields = probes.select(*keys).schema.fields
+    pts = bucketed(points.select(*by, value)).withColumn("__probe", F.lit(False)) \
+        .withColumn("__strict", F.lit(False))
+    for f in key_fields:
+        pts = pts.withColumn(f"__k_{f.name}", F.lit(None).cast(f.dataType))
+    prb = bucketed(probes.select(*by, value, F.col(strict).alias("__strict"),
+                                 *[F.col(c).alias(f"__k_{c}") for c in keys])).withColumn(
+        "__probe", F.lit(True))
+    both = pts.unionByName(prb)
+    key_cols = [f"__k_{c}" for c in keys]
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in
+                        probes.select(*by).schema.fields] + ["__bucket int"]
+                       + [f"__k_{f.name} {f.dataType.simpleString()}" for f in key_fields]
+                       + ["__local bigint"])
+
+    def local_counts(pdf: pd.DataFrame) -> pd.DataFrame:
+        is_probe = pdf["__probe"].to_numpy(bool)
+        vals = np.sort(pdf.loc[~is_probe, value].to_numpy("float64"))
+        pr = pdf.loc[is_probe]
+        v = pr[value].to_numpy("float64")
+        strict_mask = pr["__strict"].to_numpy(bool)
+        left = np.searchsorted(vals, v, side="left")
+        right = np.searchsorted(vals, v, side="right")
+        res = pr[by + ["__bucket"] + key_cols].copy()
+        res["__local"] = np.where(strict_mask, left, right).astype("int64")
+        return res
+
+    local = both.groupBy(*by, "__bucket").applyInPandas(local_counts, schema)
+    totals = pts.groupBy(*by, "__bucket").agg(F.count(F.lit(1)).alias("__bw"))
+    prior = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__bw").over(prior), F.lit(0)))
+    return local.join(F.broadcast(offsets.drop("__bw")), [*by, "__bucket"], "left").select(
+        *by, *[F.col(f"__k_{c}").alias(c) for c in keys],
+        (F.coalesce("__offset", F.lit(0)) + F.col("__local")).alias(out))

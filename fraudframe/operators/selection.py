@@ -1,11 +1,11 @@
 """Feature ranking: nearest-neighbour mutual information, mRMR, HSIC and PCA.
 
 Mutual information (Ross 2014, k nearest neighbours in one dimension) is built
-from ordered statistics: ranks within each (feature, class) come from the
-bucketed ``running_totals``; the k-th neighbour distance from an equi-join of
-each row with the rows k ranks before and after it; and the count of rows
-within that radius from merged range probes. No step holds a feature or class
-in one task, and no row meets more than 2k partners.
+from ordered statistics: the k-th neighbour distance within each (feature,
+class) comes from windows over value-range buckets with the few edge rows
+bridged between buckets (``knn_radius``), and the count of rows within that
+radius from range probes counted bucket by bucket (``count_points_below``). No step
+holds a feature or class in one task, and no row meets more than 2k partners.
 
 HSIC with unit Gaussian kernels is evaluated exactly by a fast Gauss
 transform: values fall into unit cells, each cell keeps a few hundred
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudframe.functions.columns import digamma, digamma_value, seeded_unit_hash
-from fraudframe.operators.ordered import running_totals
+from fraudframe.operators.ordered import DEFAULT_BUCKETS, assign_buckets, count_points_below
 from fraudframe.operators.profiling import long_values
 
 # ----------------------------------------------------------------------------
@@ -55,6 +55,58 @@ def tie_broken_values(long: DataFrame, seed: int = 123, scale: float = 1e-10) ->
             .select("column_name", "y", (F.col("x") + noise * scale * F.col("__mag")).alias("x")))
 
 
+def knn_radius(df: DataFrame, by: Sequence[str], value: str, k: int,
+               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``r``: the distance from each row's value to its k-th nearest other row
+    of the same group, for one-dimensional, distinct values.
+
+    In sorted order the k nearest rows lie within k positions on either side.
+    Rows are cut into value-range buckets; a window inside each bucket gives the
+    k values before and after, and the few rows at bucket edges get the missing
+    ones from the last k values of earlier buckets and the first k of later
+    buckets, taken from a table of at most 2k values per bucket. The result is
+    exact while no task sorts more than one bucket. ``k`` may be a column name
+    holding each row's own k (at most the global ``k``).
+    """
+    by = list(by)
+    x = F.col(value)
+    b = assign_buckets(df, by, value, buckets)
+    w = Window.partitionBy(*by, "__bucket").orderBy(value)
+    whole = Window.partitionBy(*by, "__bucket")
+    b = b.select("*", F.row_number().over(w).alias("__rn"), F.count(F.lit(1)).over(whole)
+                 .alias("__cnt"),
+                 F.array(*[F.lag(value, i).over(w) for i in range(1, k + 1)]).alias("__prev"),
+                 F.array(*[F.lead(value, i).over(w) for i in range(1, k + 1)]).alias("__next"))
+    b = b.persist()
+    edges = (b.where((F.col("__rn") <= k) | (F.col("__rn") > F.col("__cnt") - k))
+             .groupBy(*by, "__bucket")
+             .agg(F.sort_array(F.collect_list(F.when(F.col("__rn") <= k, x))).alias("__head"),
+                  F.sort_array(F.collect_list(F.when(F.col("__rn") > F.col("__cnt") - k, x)))
+                  .alias("__tail")))
+    before = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(1, Window.unboundedFollowing)
+    prev_all = F.flatten(F.collect_list("__tail").over(before))
+    next_all = F.flatten(F.collect_list("__head").over(after))
+    halo = edges.select(
+        *by, "__bucket",
+        F.when(F.size(prev_all) > k, F.slice(prev_all, -k, k)).otherwise(prev_all)
+        .alias("__hp"),
+        F.slice(next_all, 1, k).alias("__hn"))
+    joined = b.join(F.broadcast(halo), [*by, "__bucket"], "left")
+    near_start = F.col("__rn") <= k
+    near_end = F.col("__rn") > F.col("__cnt") - k
+    empty = F.array().cast("array<double>")
+    cands = F.concat(
+        F.col("__prev"), F.col("__next"),
+        F.when(near_start, F.coalesce(F.col("__hp"), empty)).otherwise(empty),
+        F.when(near_end, F.coalesce(F.col("__hn"), empty)).otherwise(empty))
+    dists = F.array_sort(F.filter(F.transform(cands, lambda c: F.abs(c - x)),
+                                  lambda d: d.isNotNull()))
+    return joined.withColumn("r", F.element_at(dists, F.col("k").cast("int"))).drop(
+        "__bucket", "__rn", "__cnt", "__prev", "__next", "__hp", "__hn")
+
+
 def mutual_information(df: DataFrame, features: Sequence[str], label: str = "Class",
                        k: int = 3, seed: int = 123) -> DataFrame:
     """Nearest-neighbour mutual information (nats) of each feature with the label.
@@ -72,36 +124,21 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "Cla
     sizes = long.groupBy("column_name", "y").agg(F.count(F.lit(1)).alias("n_c"))
     long = (long.join(F.broadcast(sizes.where(F.col("n_c") > 1)), ["column_name", "y"])
             .withColumn("k", F.least(F.lit(k), F.col("n_c") - 1)))
-    ranked = running_totals(long, ["column_name", "y"], "x", ["x"], None, "rank_c")
-    ranked = ranked.cache()
-
-    # k-th neighbour distance within the class: rows up to k ranks away.
-    offsets = F.array(*[F.lit(o) for o in range(-k, k + 1) if o != 0])
-    probes = ranked.select("column_name", "y", "rank_c", "x", "k", "n_c",
-                           F.explode(offsets).alias("__o"))
-    probes = probes.withColumn("__nb", F.col("rank_c") + F.col("__o"))
-    others = ranked.select("column_name", "y", F.col("rank_c").alias("__nb"),
-                           F.col("x").alias("__x2"))
-    pairs = probes.join(others, ["column_name", "y", "__nb"])
-    radius = pairs.groupBy("column_name", "y", "rank_c", "x", "k", "n_c").agg(
-        F.sort_array(F.collect_list(F.abs(F.col("x") - F.col("__x2")))).alias("__d"))
-    radius = radius.select("column_name", "y", "rank_c", "x", "k", "n_c",
-                           F.element_at("__d", F.col("k").cast("int")).alias("r")).cache()
+    radius = knn_radius(long, ["column_name", "y"], "x", k).persist()
 
     # m = #(x_j < x + r) - #(x_j <= x - r), over every kept row of any class.
-    none = F.lit(None).cast("bigint")
-    points = ranked.select("column_name", F.col("x").alias("v"), F.lit(1).alias("t"),
-                           F.lit(1).alias("w"), none.alias("y"), none.alias("rank_c"))
-    upper = radius.select("column_name", (F.col("x") + F.col("r")).alias("v"),
-                          F.lit(0).alias("t"), F.lit(0).alias("w"), "y", "rank_c")
-    lower = radius.select("column_name", (F.col("x") - F.col("r")).alias("v"),
-                          F.lit(2).alias("t"), F.lit(0).alias("w"), "y", "rank_c")
-    merged = points.unionByName(upper).unionByName(lower)
-    counted = running_totals(merged, ["column_name"], "v", ["v", "t"], "w", "below")
-    probe_counts = counted.where(F.col("t") != 1).groupBy("column_name", "y", "rank_c").agg(
-        (F.max(F.when(F.col("t") == 0, F.col("below")))
-         - F.max(F.when(F.col("t") == 2, F.col("below")))).alias("m"))
-    per_row = radius.join(probe_counts, ["column_name", "y", "rank_c"])
+    # A row is identified by (feature, class, value): tie-broken values are distinct.
+    points = radius.select("column_name", F.col("x").alias("v"))
+    probes = radius.select("column_name", "y", "x", (F.col("x") + F.col("r")).alias("v"),
+                           F.lit(True).alias("strict")).unionByName(
+        radius.select("column_name", "y", "x", (F.col("x") - F.col("r")).alias("v"),
+                      F.lit(False).alias("strict")))
+    counted = count_points_below(points, probes, ["column_name"], "v", "strict",
+                                 ["y", "x", "strict"], "below")
+    probe_counts = counted.groupBy("column_name", "y", "x").agg(
+        (F.max(F.when(F.col("strict"), F.col("below")))
+         - F.max(F.when(~F.col("strict"), F.col("below")))).alias("m"))
+    per_row = radius.join(probe_counts, ["column_name", "y", "x"])
     totals = per_row.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(digamma("k")).alias("pk"),

@@ -246,3 +246,23 @@ def test_compare_tables_counts_unmatched_copies(spark):
     got = prof.compare_multisets(left, right, ["v"]).first()
     assert (got["rows_left"], got["rows_right"], got["unmatched_left"], got["unmatched_right"],
             got["same"]) == (3, 3, 1, 1, False)
+
+
+def test_count_points_below_strict_and_inclusive(spark):
+    import numpy as np
+
+    from fraudframe.operators.ordered import count_points_below
+
+    rng = np.random.default_rng(9)
+    pts = rng.integers(0, 30, 500).astype(float)
+    points = spark.createDataFrame([("g", float(v)) for v in pts], "g string, v double")
+    probe_vals = [-1.0, 0.0, 3.0, 3.5, 29.0, 40.0]
+    probes = spark.createDataFrame([("g", i, v, s) for i, v in enumerate(probe_vals)
+                                    for s in (True, False)],
+                                   "g string, id int, v double, strict boolean")
+    got = {(r["id"], r["strict"]): r["below"] for r in
+           count_points_below(points, probes, ["g"], "v", "strict", ["id", "strict"],
+                              buckets=5).collect()}
+    for i, v in enumerate(probe_vals):
+        assert got[(i, True)] == int((pts < v).sum())
+        assert got[(i, False)] == int((pts <= v).sum())
