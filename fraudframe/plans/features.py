@@ -1,8 +1,8 @@
 """Feature jobs: group counts and means, tenure, category buckets and codes.
 
-The group features reproduce the exploration's per-row context: how busy the
-row's country, city, merchant, device and customer are, and how long the
-customer has been a customer. Per-key tables are joined back to the rows.
+The group features give each row its context: how busy the row's country,
+city, merchant, device and customer are, and how long the customer has been a
+customer. Per-key tables are joined back to the rows.
 """
 
 from __future__ import annotations

@@ -95,7 +95,7 @@ def integrated_six(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def integrated_three(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exploration join: clean transactions with their locations and customers.
+    """Clean transactions joined to their locations and customers only.
 
     Only transactions are de-duplicated; denied pairs are removed; locations and
     customers join as they are, so their repeats still multiply rows.
