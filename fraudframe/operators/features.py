@@ -4,8 +4,9 @@ Group features (counts and means per country, city, merchant, device or
 customer) are computed with ``groupBy`` and joined back, never with a window
 partitioned by the key: a window would send every row of a hot key (one
 merchant or customer can hold a tenth of all rows) through one task, while the
-aggregation combines map-side and the join back broadcasts the small per-key
-table when it measures small. Rows whose key is NULL find no group and get NULL.
+aggregation combines map-side and the join back is broadcast by adaptive
+execution once the per-key table's measured size is small. Rows whose key is
+NULL find no group and get NULL.
 
 Encoders learn a bounded vocabulary (at most ``top`` values, or the distinct
 countries) and apply it with a broadcast join or an ``isin`` test.
@@ -31,26 +32,36 @@ def group_stats(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column])
     return df.where(cond).groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
 
 
-def attach_stats(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column],
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_back(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a per-key table back onto the rows it was aggregated from.
+
+    No broadcast is forced: the per-key table is the output of a shuffle, so
+    adaptive execution knows its exact size once it is built and broadcasts it
+    only under ``spark.sql.adaptive.autoBroadcastJoinThreshold``; larger tables
+    join by sort-merge, where skewed (hot-key) partitions of the rows are split.
+    """
+    keys = list(keys)
+    order = df.columns + [c for c in stats.columns if c not in keys]
+    return df.join(stats, keys, "left").select(*order)
+
+
+def attach_stats(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column]) -> DataFrame:
     """Add per-group aggregates to every row (NULL for a NULL key)."""
-    return join_small(df, group_stats(df, keys, aggs), list(keys), "left", max_rows)
+    return join_back(df, group_stats(df, keys, aggs), keys)
 
 
-def group_count(df: DataFrame, keys: Sequence[str], counted: str, name: str,
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def group_count(df: DataFrame, keys: Sequence[str], counted: str, name: str) -> DataFrame:
     """Rows of the group with a non-NULL ``counted`` value."""
-    return attach_stats(df, keys, {name: F.count(F.col(counted))}, max_rows)
+    return attach_stats(df, keys, {name: F.count(F.col(counted))})
 
 
-def group_mean(df: DataFrame, keys: Sequence[str], value: str, name: str,
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def group_mean(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Mean of the non-NULL ``value`` over the group."""
-    return attach_stats(df, keys, {name: F.avg(F.col(value))}, max_rows)
+    return attach_stats(df, keys, {name: F.avg(F.col(value))})
 
 
-def nested_count_mean(df: DataFrame, outer: str, inner: str, counted: str, name: str,
-                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def nested_count_mean(df: DataFrame, outer: str, inner: str, counted: str,
+                      name: str) -> DataFrame:
     """Row-weighted mean, over the rows of each ``outer`` group, of the inner count.
 
     The inner count is the rows with non-NULL ``counted`` in the row's
@@ -62,18 +73,16 @@ def nested_count_mean(df: DataFrame, outer: str, inner: str, counted: str, name:
         "__rows": F.count(F.lit(1)), "__cnt": F.count(F.col(counted))})
     outer_stats = inner_stats.groupBy(outer).agg(
         (F.sum(F.col("__rows") * F.col("__cnt")) / F.sum("__rows")).alias(name))
-    return join_small(df, outer_stats, [outer], "left", max_rows)
+    return join_back(df, outer_stats, [outer])
 
 
 def location_counts(df: DataFrame, country: str, city: str, merchant: str,
-                    counted: str = "transaction_id",
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    counted: str = "transaction_id") -> DataFrame:
     """Country, city and merchant transaction counts and the mean city count."""
-    out = group_count(df, [country], counted, "country_transaction_count", max_rows)
-    out = group_count(out, [country, city], counted, "city_transaction_count", max_rows)
-    out = nested_count_mean(out, country, city, counted, "avg_city_transactions_per_country",
-                            max_rows)
-    return group_count(out, [merchant], counted, "merchant_transaction_count", max_rows)
+    out = group_count(df, [country], counted, "country_transaction_count")
+    out = group_count(out, [country, city], counted, "city_transaction_count")
+    out = nested_count_mean(out, country, city, counted, "avg_city_transactions_per_country")
+    return group_count(out, [merchant], counted, "merchant_transaction_count")
 
 
 def latest_value(df: DataFrame, col: Column):

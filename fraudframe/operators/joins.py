@@ -10,8 +10,6 @@ keys (one customer can hold a tenth of all payments).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,15 +93,3 @@ def join_optional(fact: DataFrame, dim: DataFrame, key: str,
                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Left N:1 join that keeps fact rows with no dimension row."""
     return join_dimension(fact, dim, key, "left", max_rows)
-
-
-def attach_group_stats(df: DataFrame, keys: Sequence[str], stats: DataFrame,
-                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left-join per-group statistics back onto every row of ``df``.
-
-    ``stats`` has one row per group, so it is usually far smaller than ``df``;
-    it is broadcast when measured small, otherwise shuffled, where adaptive
-    execution splits hot-key partitions. Rows whose key is NULL find no group
-    and receive NULL statistics.
-    """
-    return join_small(df, stats, list(keys), "left", max_rows)
