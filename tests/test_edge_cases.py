@@ -266,3 +266,13 @@ def test_count_points_below_strict_and_inclusive(spark):
     for i, v in enumerate(probe_vals):
         assert got[(i, True)] == int((pts < v).sum())
         assert got[(i, False)] == int((pts <= v).sum())
+
+
+def test_large_denylist_path_matches_broadcast_path(spark):
+    rows = spark.createDataFrame([("t", 1), ("t", 2), ("t", None), ("u", 1), (None, 1)],
+                                 "transaction_id string, customer_id bigint")
+    deny = spark.createDataFrame([("t", 1), ("t", 1), ("u", 5), ("v", 1)],
+                                 "transaction_id string, customer_id bigint")
+    small = sorted(map(tuple, exclude_key_pairs(rows, deny).collect()), key=str)
+    large = sorted(map(tuple, exclude_key_pairs(rows, deny, max_rows=0).collect()), key=str)
+    assert small == large == sorted([("t", 2), ("t", None), ("u", 1), (None, 1)], key=str)
