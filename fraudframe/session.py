@@ -42,12 +42,21 @@ def build_session(app_name: str = "fraudframe", master: str | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if unset."""
+    """Return the shared checkpoint folder, creating a local one only if unset.
+
+    The local fallback is one folder per user under the system temporary
+    directory, so saved models and streaming progress (keyed by a fingerprint
+    of their input files) are reused by later sessions on the same machine.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="fraudframe-ckpt-")
+        import getpass
+        import os
+
+        current = os.path.join(tempfile.gettempdir(), f"fraudframe-{getpass.getuser()}")
+        os.makedirs(current, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
@@ -89,6 +98,7 @@ def is_local_fs(path: str) -> bool:
 __all__ = [
     "RECOMMENDED_CONF", "build_session", "ensure_checkpoint_dir", "work_path",
     "fresh_work_path", "local_path", "path_exists", "is_local_fs", "materialize",
+    "tables_fingerprint",
 ]
 
 
@@ -101,3 +111,27 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def tables_fingerprint(spark: SparkSession, tables_dir: str, names) -> str:
+    """A digest of the input files (names, sizes, modification times) of tables.
+
+    Saved models and streaming progress are keyed by it, so changed inputs
+    never reuse results computed from older files.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [tables_dir.rstrip("/")]
+    for name in sorted(names):
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append(f"{name}:missing")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
