@@ -174,16 +174,16 @@ def crosstab_by_class(df: DataFrame, cols: Sequence[str], label: str = "Class")
 def distinct_values(df: DataFrame, cols: Sequence[str], n: int = 10) -> DataFrame:
     """The ``n`` smallest distinct values per column, NULL first, by code point.
 
-    The dense-rank filter lets Spark keep only each task's ``n`` smallest
-    values per column before the shuffle, so no column funnels all its values
+    Values are made distinct first (repeats combine map-side); the row-number
+    filter then lets Spark keep only each task's ``n`` smallest values per
+    column before the final shuffle, so no column funnels all its values
     through one task.
     """
-    long = long_values(df, cols, dtype="string")
+    long = long_values(df, cols, dtype="string").distinct()
     w = Window.partitionBy("column_name").orderBy(F.col("value").isNotNull(), F.col("value"))
-    return (long.withColumn("position", F.dense_rank().over(w))
+    return (long.withColumn("position", F.row_number().over(w))
             .where(F.col("position") <= n)
-            .select("column_name", F.col("position").cast("int").alias("position"), "value")
-            .distinct())
+            .select("column_name", F.col("position").cast("int").alias("position"), "value"))
 
 
 def constant_columns(df: DataFrame, table_name: str, cols: Sequence[str]) -> DataFrame:

@@ -31,6 +31,9 @@ from fraudframe.operators.profiling import long_values
 # ----------------------------------------------------------------------------
 # Mutual information
 
+# Copies of one value regenerated per task when ties are broken.
+COPY_CHUNK = 100_000
+
 
 def _labelled_long(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     long = long_values(df, features, ids=[label])
@@ -48,8 +51,16 @@ def tie_broken_values(long: DataFrame, seed: int = 123, scale: float = 1e-10) ->
     mags = long.groupBy("column_name").agg(
         F.greatest(F.lit(1.0), F.avg(F.abs("x"))).alias("__mag"))
     copies = long.groupBy("column_name", "y", "x").agg(F.count(F.lit(1)).alias("__c"))
-    expanded = copies.select("column_name", "y", "x",
-                             F.explode(F.sequence(F.lit(1), F.col("__c").cast("int"))).alias("__i"))
+    # A value repeated very often is expanded in chunks spread over tasks, so
+    # no single task regenerates all of its copies.
+    chunk = COPY_CHUNK
+    chunks = copies.select("column_name", "y", "x", "__c", F.explode(
+        F.sequence(F.lit(0), ((F.col("__c") - 1) / chunk).cast("bigint"))).alias("__j"))
+    chunks = chunks.repartition("column_name", "y", "x", "__j")
+    first = F.col("__j") * chunk + 1
+    last = F.least(F.col("__c"), (F.col("__j") + 1) * chunk)
+    expanded = chunks.select("column_name", "y", "x",
+                             F.explode(F.sequence(first, last)).alias("__i"))
     noise = seeded_unit_hash(seed, "column_name", "y", "x", "__i") - 0.5
     return (expanded.join(F.broadcast(mags), "column_name")
             .select("column_name", "y", (F.col("x") + noise * scale * F.col("__mag")).alias("x")))

@@ -184,3 +184,13 @@ def test_digamma_values(n):
         assert math.isclose(digamma_value(n), exact, rel_tol=1e-12)
     else:
         assert math.isclose(digamma_value(n), math.log(n) - 1 / (2 * n), rel_tol=1e-9)
+
+
+def test_tie_breaking_keeps_every_copy_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(sel, "COPY_CHUNK", 3)
+    rows = [("f", 1, 2.0)] * 10 + [("f", 0, 2.0)] * 4 + [("f", 1, 5.0)]
+    df = spark.createDataFrame(rows, "column_name string, y bigint, x double")
+    out = sel.tie_broken_values(df, seed=123).collect()
+    assert len(out) == 15
+    assert len({(r["y"], r["x"]) for r in out}) == 15
+    assert all(abs(r["x"] - 2.0) < 1e-8 or abs(r["x"] - 5.0) < 1e-8 for r in out)
