@@ -103,14 +103,16 @@ __all__ = [
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the shared checkpoint folder; read it back.
 
     Used where a costly intermediate (the prepared table) feeds several
-    aggregations: it is computed once, and a lost executor re-reads the saved
-    files instead of replaying the whole plan.
+    aggregations: it is computed once, in a single pass, and a lost executor
+    re-reads the saved files instead of replaying the whole plan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_work_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def tables_fingerprint(spark: SparkSession, tables_dir: str, names) -> str:
