@@ -99,3 +99,22 @@ def fill_means(df: DataFrame, means: Mapping[str, float | None]) -> DataFrame:
 def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill NULLs of numeric columns with the column mean over all rows."""
     return fill_means(df, column_means(df, cols))
+
+
+def project_range(df: DataFrame, first: str, last: str) -> DataFrame:
+    """Keep the columns from ``first`` to ``last`` inclusive, in table order."""
+    cols = df.columns
+    return df.select(*cols[cols.index(first):cols.index(last) + 1])
+
+
+def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Remove the listed columns; names that are absent are ignored."""
+    return df.drop(*[c for c in cols if c in df.columns])
+
+
+def feature_label_frame(df: DataFrame, key: str, label: str,
+                        features: Sequence[str] | None = None) -> DataFrame:
+    """Key, predictors and label in one frame (predictors default to all others)."""
+    feats = list(features) if features is not None else [
+        c for c in df.columns if c not in (key, label)]
+    return df.select(key, *feats, label)

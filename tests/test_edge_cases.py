@@ -276,3 +276,12 @@ def test_large_denylist_path_matches_broadcast_path(spark):
     small = sorted(map(tuple, exclude_key_pairs(rows, deny).collect()), key=str)
     large = sorted(map(tuple, exclude_key_pairs(rows, deny, max_rows=0).collect()), key=str)
     assert small == large == sorted([("t", 2), ("t", None), ("u", 1), (None, 1)], key=str)
+
+
+def test_projection_helpers(spark):
+    from fraudframe.operators.cleaning import drop_columns, feature_label_frame, project_range
+
+    df = spark.createDataFrame([(1, 2.0, 3.0, 0, "a")], "id int, V1 double, V2 double, Class int, s string")
+    assert project_range(df, "V1", "Class").columns == ["V1", "V2", "Class"]
+    assert drop_columns(df, ["s", "missing"]).columns == ["id", "V1", "V2", "Class"]
+    assert feature_label_frame(df, "id", "Class").columns == ["id", "V1", "V2", "s", "Class"]
