@@ -74,15 +74,6 @@ def fresh_work_path(spark: SparkSession, label: str) -> str:
     return work_path(spark, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can address a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -91,13 +82,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 __all__ = [
     "RECOMMENDED_CONF", "build_session", "ensure_checkpoint_dir", "work_path",
-    "fresh_work_path", "local_path", "path_exists", "is_local_fs", "materialize",
+    "fresh_work_path", "path_exists", "materialize",
     "tables_fingerprint",
 ]
 

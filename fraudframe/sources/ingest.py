@@ -117,8 +117,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, header: bool
     converted with ``try_cast`` so malformed numbers become NULL.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (spark.read.option("header", header).option("escape", '"')
-           .option("nullValue", None).schema(as_text).csv(path))
+    raw = spark.read.option("header", header).option("escape", '"').schema(as_text).csv(path)
     cols = []
     for f in schema.fields:
         c = F.when(F.col(f.name).isin(*tokens), None).otherwise(F.col(f.name))

@@ -26,6 +26,7 @@ from fraudframe.sources.tables import CUSTOMERS
 def test_csv_keeps_leading_zeros_and_nulls_missing_tokens(spark):
     folder = tempfile.mkdtemp(prefix="fraudframe-csv-")
     path = os.path.join(folder, "customers.csv")
+    # Made-up customer rows for the test.
     with open(path, "w") as fh:
         fh.write("customer_id,name,age,email,phone,country,credit_score,join_date\n")
         fh.write("1,Ann,30,a@x,555,01234,700,2020-01-01\n")
