@@ -77,12 +77,31 @@ def nested_count_mean(df: DataFrame, outer: str, inner: str, counted: str,
 
 
 def location_counts(df: DataFrame, country: str, city: str, merchant: str,
-                    counted: str = "transaction_id") -> DataFrame:
-    """Country, city and merchant transaction counts and the mean city count."""
-    out = group_count(df, [country], counted, "country_transaction_count")
-    out = group_count(out, [country, city], counted, "city_transaction_count")
-    out = nested_count_mean(out, country, city, counted, "avg_city_transactions_per_country")
-    return group_count(out, [merchant], counted, "merchant_transaction_count")
+                    counted: str = "transaction_id",
+                    merchant_aggs: Mapping[str, Column] | None = None) -> DataFrame:
+    """Country, city and merchant transaction counts and the mean city count.
+
+    Statistics sharing a key travel in one per-key table: the country count
+    and the row-weighted mean city count join back together, and extra
+    per-merchant aggregates (``merchant_aggs``) join with the merchant count.
+    """
+    city_stats = group_stats(df, [country, city], {
+        "city_transaction_count": F.count(F.col(counted)), "__rows": F.count(F.lit(1))})
+    country_stats = group_stats(df, [country], {
+        "country_transaction_count": F.count(F.col(counted))})
+    nested = city_stats.groupBy(country).agg(
+        (F.sum(F.col("__rows") * F.col("city_transaction_count")) / F.sum("__rows"))
+        .alias("avg_city_transactions_per_country"))
+    country_stats = country_stats.join(nested, country, "left")
+    out = join_back(df, country_stats.select(country, "country_transaction_count",
+                                             "avg_city_transactions_per_country"), [country])
+    out = join_back(out, city_stats.drop("__rows"), [country, city])
+    aggs = {"merchant_transaction_count": F.count(F.col(counted))}
+    aggs.update(merchant_aggs or {})
+    out = join_back(out, group_stats(df, [merchant], aggs), [merchant])
+    order = df.columns + ["country_transaction_count", "city_transaction_count",
+                          "avg_city_transactions_per_country", "merchant_transaction_count"]
+    return out.select(*order, *[c for c in (merchant_aggs or {})])
 
 
 def latest_value(df: DataFrame, col: Column):

@@ -28,8 +28,8 @@ BUCKETED_CATEGORIES = ["merchant_country", "customer_country", "city", "merchant
 
 def add_transaction_features(prepared: DataFrame) -> DataFrame:
     """Group-count, group-mean and tenure features on prepared rows."""
-    df = feat.location_counts(prepared, "merchant_country", "city", "merchant")
-    df = feat.group_mean(df, ["merchant"], "Amount", "merchant_avg_amount")
+    df = feat.location_counts(prepared, "merchant_country", "city", "merchant",
+                              merchant_aggs={"merchant_avg_amount": F.avg("Amount")})
     df = feat.group_mean(df, ["device_id"], "Amount", "device_avg_amount")
     df = feat.group_count(df, ["customer_id"], "transaction_id", "customer_transaction_count")
     return feat.days_since_latest(df, "join_date", "customer_days_since_join")
