@@ -107,14 +107,16 @@ def knn_radius(df: DataFrame, by: Sequence[str], value: str, k: int,
     joined = b.join(F.broadcast(halo), [*by, "__bucket"], "left")
     near_start = F.col("__rn") <= k
     near_end = F.col("__rn") > F.col("__cnt") - k
-    empty = F.array().cast("array<double>")
-    cands = F.concat(
-        F.col("__prev"), F.col("__next"),
-        F.when(near_start, F.coalesce(F.col("__hp"), empty)).otherwise(empty),
-        F.when(near_end, F.coalesce(F.col("__hn"), empty)).otherwise(empty))
-    dists = F.array_sort(F.filter(F.transform(cands, lambda c: F.abs(c - x)),
-                                  lambda d: d.isNotNull()))
-    return joined.withColumn("r", F.element_at(dists, F.col("k").cast("int"))).drop(
+    # Up to 4k candidate distances as plain expressions (missing ones NULL);
+    # sorting puts the NULLs first, so the k-th distance sits after them.
+    cands = [F.abs(F.col("__prev")[i] - x) for i in range(k)]
+    cands += [F.abs(F.col("__next")[i] - x) for i in range(k)]
+    cands += [F.when(near_start, F.abs(F.try_element_at("__hp", F.lit(-(i + 1))) - x)) for i in range(k)]
+    cands += [F.when(near_end, F.abs(F.try_element_at("__hn", F.lit(i + 1)) - x)) for i in range(k)]
+    missing = sum((F.when(c.isNull(), 1).otherwise(0) for c in cands[1:]),
+                  F.when(cands[0].isNull(), 1).otherwise(0))
+    dists = F.sort_array(F.array(*cands))
+    return joined.withColumn("r", F.element_at(dists, missing + F.col("k").cast("int"))).drop(
         "__bucket", "__rn", "__cnt", "__prev", "__next", "__hp", "__hn")
 
 
