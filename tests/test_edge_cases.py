@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from fraudframe.functions.columns import strict_iso_date
 from fraudframe.operators import features as feat
