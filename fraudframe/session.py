@@ -2,9 +2,8 @@
 
 The library never creates machine-local scratch space on a cluster: folders for
 checkpoints, saved models and streaming progress are taken from the session's
-``spark.checkpoint.dir``, which a cluster points at shared storage. Only when
-that setting is absent (a laptop or a test) does ``ensure_checkpoint_dir`` fill
-it with a fresh temporary folder.
+``spark.checkpoint.dir``, which a cluster points at shared storage. Only a session
+with a local master may leave that setting out; it gets a temporary folder.
 """
 
 from __future__ import annotations
@@ -42,16 +41,21 @@ def build_session(app_name: str = "fraudframe", master: str | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if unset.
+    """Return the shared checkpoint folder; only a local session may leave it unset.
 
     The local fallback is one folder per user under the system temporary
     directory, so saved models and streaming progress (keyed by a fingerprint
     of their input files) are reused by later sessions on the same machine.
+    On a cluster each executor would write to its own disk, so an unset folder
+    is an error there.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import getpass
         import os
 
@@ -84,11 +88,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 __all__ = [
     "RECOMMENDED_CONF", "build_session", "ensure_checkpoint_dir", "work_path",
-    "fresh_work_path", "path_exists", "materialize",
+    "fresh_work_path", "path_exists", "materialize", "Scratch",
     "tables_fingerprint",
 ]
 
 
+class Scratch:
+    """Tables that one job writes to the shared folder and drops when it is done.
+
+    ``save`` computes a table once and returns it read back, so several later steps
+    share it and a lost executor rereads files instead of replaying the plan.
+    Leaving the ``with`` block deletes the folder, so what the block returns must
+    not read these tables any more (``checkpoint()`` it).
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.path = fresh_work_path(spark, label)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def save(self, df, name: str):
+        df.write.parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def drop(self, name: str | None = None) -> None:
+        """Delete one saved table, or all of them."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}" if name else self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def __exit__(self, *error) -> None:
+        self.drop()
+
+
 def materialize(df):
     """Write ``df`` as Parquet under the shared checkpoint folder; read it back.
 
