@@ -38,8 +38,8 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``PIECE_BYTES`` of ``column`` at most."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``limit`` bytes of ``column`` at most."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -47,7 +47,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         _, offsets = text_buffer(texts)
         start = 0
         while start < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[start] + PIECE_BYTES, "right")) - 1
+            end = int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
