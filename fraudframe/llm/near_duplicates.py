@@ -179,6 +179,13 @@ def _apart(stars: DataFrame, able: DataFrame, parts: DataFrame) -> DataFrame:
             .distinct())
 
 
+def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``documents`` with one row of each group of near duplicates, the one with the smallest id."""
+    groups = near_duplicates(documents, id_column, text_column)
+    return (documents.join(groups.where("not kept").select(id_column), id_column, "left_anti")
+            .select(documents.columns).dropDuplicates([id_column, text_column]))
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table, one row per document."""
     return near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")))

@@ -116,6 +116,14 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, max_epoc
                         (F.col("size") * F.col("copies")).alias("taken")).checkpoint())
 
 
+def mixed_documents(documents: DataFrame, id_column: str = "doc_id", **settings) -> DataFrame:
+    """The mix itself: every row of ``documents`` as often as ``mix_sources`` says."""
+    copies = (mix_sources(documents, id_column=id_column, **settings).select(F.col(id_column).alias("mixed"), "copies")
+              .dropDuplicates(["mixed"]).where("copies > 0"))
+    return (documents.join(copies, F.col(id_column).eqNullSafe(F.col("mixed")))
+            .select(*documents.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy"))
+
+
 def _cut(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per key the range in which the running size passes ``part``, and what is missing before it.
 

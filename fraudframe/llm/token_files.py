@@ -283,14 +283,15 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(checks, pa.int64())], ["part", "id", "first", "n_tokens", "ids_crc32"])
 
 
-def token_file_digest(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+def token_file_digest(documents: DataFrame, tokenizer_path: str, folder: str | None = None) -> DataFrame:
     """Write ``documents`` as token files, read them back and describe what they hold.
 
-    Returns doc_id, start (ids of all documents before it), n_tokens and ids_crc32.
+    Returns doc_id, start (ids of all documents before it), n_tokens and ids_crc32. The
+    files stay in ``folder``; without one they are deleted once they have been read.
     """
     spark = documents.sparkSession
     with Scratch(spark, "token-files") as scratch:
-        folder = f"{scratch.path}/files"
+        folder = folder or f"{scratch.path}/files"
         files = scratch.save(write_token_files(documents, folder, tokenizer_path), "list")
         before = files.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("before"))
         found = read_token_files(files.repartition(F.col("part")), folder).mapInArrow(

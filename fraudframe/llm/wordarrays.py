@@ -24,6 +24,10 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"):ord("Z") + 1] += 32
 _FOLD[9:14] = 32
 
+# Only letters, digits and characters outside ASCII; every other byte separates words.
+LETTERS = _FOLD.copy()
+LETTERS[[c for c in range(128) if not chr(c).isalnum()]] = 32
+
 # Odd 64-bit multipliers that give every position in a shingle its own weight.
 _WEIGHTS = np.random.default_rng(20).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -53,10 +57,13 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = PIECE_BY
             start = end
 
 
-def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words as one Arrow array, and the index of each text's first word (and the total)."""
+def words(texts: pa.Array, fold: np.ndarray = _FOLD) -> tuple[pa.Array, np.ndarray]:
+    """All words as one Arrow array, and the index of each text's first word (and the total).
+
+    ``fold`` maps every byte to the one that counts in its place; a space separates words.
+    """
     data, offsets = text_buffer(texts)
-    data = _FOLD[data]
+    data = fold[data]
     inside = data != 32
     first = inside.copy()
     first[1:] &= ~inside[:-1]
