@@ -294,7 +294,8 @@ def token_file_digest(documents: DataFrame, tokenizer_path: str, folder: str | N
         folder = folder or f"{scratch.path}/files"
         files = scratch.save(write_token_files(documents, folder, tokenizer_path), "list")
         before = files.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("before"))
-        found = read_token_files(files.repartition(F.col("part")), folder).mapInArrow(
+        # A number keeps adaptive execution from reading all the files in one task.
+        found = read_token_files(files.repartition(max(1, files.count()), "part"), folder).mapInArrow(
             _checksums, "part int, id long, first long, n_tokens long, ids_crc32 long")
         return (found.join(before, "part")
                 .select(F.col("id").alias("doc_id"), (F.col("before") + F.col("first")).alias("start"),
