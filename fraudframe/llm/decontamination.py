@@ -1,7 +1,7 @@
 """Benchmark passages inside documents, also reworded ones, by latent semantic retrieval.
 
 Documents are read in overlapping passages. Passages become TF-IDF vectors over the words
-of the benchmark, with document frequencies counted over the whole corpus, and a
+of the benchmark, weighted by how rare a word is in the whole corpus, and a
 randomised singular value decomposition over all of them gives the latent space in which
 passages and benchmark items are compared by cosine. For every candidate the longest
 common subsequence of words tells how much of the item, and of its answer (its last
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudframe.llm.wordarrays import LETTERS, pieces, word_hashes, words
+from fraudframe.llm.wordarrays import LETTERS, pieces, words
 from fraudframe.session import Scratch
 from fraudframe.sources.ingest import table_path
 
@@ -30,9 +30,10 @@ STEP = 48
 # Benchmark items that one pass over the corpus looks for.
 BLOCK_ITEMS = 2000
 
-# Words in more than this share of passages tell nothing; a passage needs MIN_TERMS others to be compared.
-COMMON = 0.01
-MIN_TERMS = 4
+# Words that occur more often than once in so many words tell nothing. A passage is compared
+# if it has MIN_TERMS others, or half of them, in common with one item.
+COMMON = 1 / 5000
+MIN_TERMS = 3
 
 RANK = 128
 COSINE = 0.35
@@ -49,24 +50,32 @@ class Item:
     answer: int
 
 
-def item_parts(rows: list[tuple[int, str | None]]) -> list[Item]:
-    parts = []
-    for item, text in rows:
-        hashes, _ = _word_column(pa.array([text], pa.string()))
-        sentences = [s for s in (text or "").replace("\n", ". ").split(". ") if s.strip()]
-        answer = len(_word_column(pa.array([sentences[-1]]))[0]) if sentences else 0
-        count = max(1, -(-len(hashes) // STEP))
-        borders = np.linspace(0, len(hashes), count + 1).astype(int)
+def item_parts(rows: list[tuple[int, str | None]]) -> tuple[list[Item], pa.Array]:
+    """The parts of all items, with words as places in the returned vocabulary."""
+    texts = pa.array([text for _, text in rows], pa.string())
+    answers = pa.array([([""] + [s for s in (text or "").replace("\n", ". ").split(". ") if s.strip()])[-1] for _, text in rows])
+    array, begins = folded_words(texts)
+    answer_words = np.diff(folded_words(answers)[1])
+    coded = array.dictionary_encode()
+    places, parts = coded.indices.to_numpy(), []
+    for (item, _), answer, start, end in zip(rows, answer_words.tolist(), begins, begins[1:]):
+        count = max(1, -(-(end - start) // STEP))
+        borders = np.linspace(start, end, count + 1).astype(int)
         for k in range(count):
-            own = hashes[borders[k]:borders[k + 1]].tolist()
+            own = places[borders[k]:borders[k + 1]].tolist()
             if own:
                 parts.append(Item(item, own, min(answer, len(own)) if k == count - 1 else 0))
-    return parts
+    return parts, coded.dictionary
 
 
-def _word_column(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    array, begins = words(pc.utf8_lower(texts), LETTERS)
-    return word_hashes(array), begins
+def folded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return words(pc.utf8_lower(texts), LETTERS)
+
+
+def vocabulary_places(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's place in the vocabulary, -1 for other words, and where each text's words begin."""
+    array, begins = folded_words(texts)
+    return pc.index_in(array, value_set=vocabulary).fill_null(-1).to_numpy(), begins
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -83,22 +92,21 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
 
 
 class Passages:
-    """The passages of a column of texts, as (passage, term) pairs over a vocabulary."""
+    """The passages of a column of texts, as (passage, term) pairs of telling words."""
 
-    def __init__(self, texts: pa.Array, vocabulary: np.ndarray):
-        self.hashes, begins = _word_column(texts)
+    def __init__(self, texts: pa.Array, vocabulary: pa.Array, telling: np.ndarray):
+        self.words, begins = vocabulary_places(texts, vocabulary)
         counts = np.diff(begins)
         n = np.maximum(1, -(-(counts - PASSAGE_WORDS) // STEP) + 1)
         self.text = np.repeat(np.arange(len(counts)), n)
         order = np.arange(len(self.text)) - np.repeat(np.cumsum(n) - n, n)
         self.start = begins[:-1][self.text] + order * STEP
         self.end = np.minimum(self.start + PASSAGE_WORDS, begins[1:][self.text])
-        at = np.minimum(np.searchsorted(vocabulary, self.hashes), len(vocabulary) - 1)
-        places = np.flatnonzero(vocabulary[at] == self.hashes)
+        places = np.flatnonzero(np.append(telling, False)[self.words])
         low, high = np.searchsorted(places, self.start), np.searchsorted(places, self.end)
         passage = np.repeat(np.arange(len(low)), high - low)
         k = np.arange(len(passage)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[passage]
-        pairs = np.unique(passage * len(vocabulary) + at[places[k]])
+        pairs = np.unique(passage * len(vocabulary) + self.words[places[k]])
         self.passage, self.term = pairs // len(vocabulary), pairs % len(vocabulary)
 
 
@@ -196,53 +204,55 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
         found, last, block = spark.createDataFrame([], schema), None, 0
         while rows := (items if last is None else items.where(F.col("item") > last)).orderBy("item").limit(BLOCK_ITEMS).collect():
             last = rows[-1].item
-            parts = item_parts([tuple(r) for r in rows])
+            parts, vocabulary = item_parts([tuple(r) for r in rows])
             if parts:
-                found = found.union(_find_block(texts, parts, schema, scratch, str(block)))
+                found = found.union(_find_block(texts, parts, vocabulary, schema, scratch, str(block)))
             block += 1
         return (found.groupBy("id", "item").agg(F.max("item_share").alias("item_share"), F.max("answer_share").alias("answer_share"))
                 .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "item_share", "answer_share").checkpoint())
 
 
-def _find_block(texts: DataFrame, parts: list[Item], schema: str, scratch: Scratch, name: str) -> DataFrame:
-    vocabulary = np.unique(np.array([w for p in parts for w in p.words], np.uint64))
-
+def _find_block(texts: DataFrame, parts: list[Item], vocabulary: pa.Array, schema: str, scratch: Scratch, name: str) -> DataFrame:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(len(vocabulary), np.int64), 0
+        counts = np.zeros(len(vocabulary) + 1, np.int64)
         for piece in pieces(batches, "text"):
-            passages = Passages(piece.column("text"), vocabulary)
-            counts += np.bincount(passages.term, minlength=len(vocabulary))
-            total += len(passages.text)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(vocabulary))), pa.array(np.append(total, counts))], ["term", "n"])
+            counts += np.bincount(vocabulary_places(piece.column("text"), vocabulary)[0] + 1, minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(vocabulary))), pa.array(counts)], ["term", "n"])
 
-    counted = texts.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     frequency = np.zeros(len(vocabulary) + 1)
-    for row in counted:
+    for row in texts.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         frequency[row.term + 1] = row.n
-    total, frequency = max(frequency[0], 1), frequency[1:]
-    weights = np.where(frequency <= max(COMMON * total, 20), np.log((total + 1) / (frequency + 1)) + 1, 0.0)
+    total, frequency = frequency.sum() + 1, frequency[1:]
+    weights = np.where(frequency <= max(COMMON * total, 20), np.log(total / (frequency + 1)), 0.0)
     telling = weights > 0
+    known = np.zeros((len(parts), len(vocabulary)))
+    for k, part in enumerate(parts):
+        known[k, part.words] = 1
+    known *= weights
+    needed = np.minimum(MIN_TERMS, np.maximum(1, -(-(known > 0).sum(axis=1) // 2)))
+    # Parts that have a term, term after term.
+    of_term, having = np.nonzero(known.T > 0)
+    first = np.searchsorted(of_term, np.arange(len(vocabulary) + 1))
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            p = Passages(piece.column("text"), vocabulary)
-            passage, term = p.passage[telling[p.term]], p.term[telling[p.term]]
-            counts = np.bincount(passage, minlength=len(p.text))
-            kept = np.flatnonzero(counts >= MIN_TERMS)
-            inside = counts[passage] >= MIN_TERMS
-            offsets = np.append(0, np.cumsum(counts[kept])).astype(np.int32)
-            own = [p.hashes[p.start[k]:p.end[k]].view(np.int64) for k in kept]
+            p = Passages(piece.column("text"), vocabulary, telling)
+            n = np.diff(first)[p.term]
+            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[p.term], n)
+            shared, count = np.unique(np.repeat(p.passage, n) * len(parts) + having[at], return_counts=True)
+            kept = np.unique(shared[count >= needed[shared % len(parts)]] // len(parts))
+            inside = np.isin(p.passage, kept)
+            counts = np.bincount(p.passage[inside], minlength=len(p.text))[kept]
+            offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+            own = [p.words[p.start[k]:p.end[k]] for k in kept]
             borders = np.append(0, np.cumsum([len(w) for w in own])).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id").take(pa.array(p.text[kept])), pa.ListArray.from_arrays(pa.array(offsets), pa.array(term[inside].astype(np.int32))),
-                 pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(own) if own else np.zeros(0, np.int64)))],
+                [piece.column("id").take(pa.array(p.text[kept])),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(p.term[inside].astype(np.int32))),
+                 pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(own) if own else np.zeros(0), pa.int32()))],
                 ["id", "terms", "words"])
 
-    table = scratch.save(texts.mapInArrow(sparse, "id long, terms array<int>, words array<long>"), f"passages{name}")
-    known = np.zeros((len(parts), len(vocabulary)))
-    for k, part in enumerate(parts):
-        known[k, np.searchsorted(vocabulary, np.array(part.words, np.uint64))] = 1
-    known *= weights
+    table = scratch.save(texts.mapInArrow(sparse, "id long, terms array<int>, words array<int>"), f"passages{name}")
     space = latent_space(table.select("terms"), weights, known)
     targets, weighted = _unit(known @ space), space * weights[:, None]
 
@@ -253,7 +263,7 @@ def _find_block(texts: DataFrame, parts: list[Item], schema: str, scratch: Scrat
             if not len(counts):
                 continue
             x = _vectors(np.repeat(np.arange(len(counts)), counts), terms.flatten().to_numpy(), weighted, len(counts))
-            ids, values, rows = batch.column("id").to_pylist(), own.values.to_numpy().view(np.uint64), []
+            ids, values, rows = batch.column("id").to_pylist(), own.values.to_numpy(), []
             for i, k in zip(*np.nonzero(_unit(x) @ targets.T >= COSINE)):
                 part, passage = parts[k], values[borders[i]:borders[i + 1]].tolist()
                 share = common_subsequence(part.words, passage) / len(part.words)
