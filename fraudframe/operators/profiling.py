@@ -436,11 +436,13 @@ def target_correlation(df: DataFrame, features: Sequence[str], label: str = "Cla
     centred = long.join(F.broadcast(means), "column_name").select(
         "column_name", (F.col("value") - F.col("__mx")).alias("dx"),
         (y - F.col("__my")).alias("dy"))
+    # A rounded mean leaves a residue, so constants are told by their range.
     s = centred.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("dx") * F.col("dx")).alias("sxx"),
+        F.count(F.lit(1)).alias("n"), (F.min("dx") < F.max("dx")).alias("x_varies"),
+        (F.min("dy") < F.max("dy")).alias("y_varies"), F.sum(F.col("dx") * F.col("dx")).alias("sxx"),
         F.sum(F.col("dy") * F.col("dy")).alias("syy"),
         F.sum(F.col("dx") * F.col("dy")).alias("sxy"))
-    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+    r = F.when(F.col("x_varies") & F.col("y_varies") & (F.col("sxx") > 0) & (F.col("syy") > 0),
                F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
                                               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
     spark = df.sparkSession

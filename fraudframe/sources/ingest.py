@@ -108,20 +108,34 @@ def ingest_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str,
     return spark.createDataFrame(report, schema)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+def whole_number(text: Column, kind: T.DataType) -> Column:
+    """Text as an integer type, also where a gap in the column made it ``99180.0``."""
+    number = text.try_cast("double")
+    whole = F.when((number == F.floor(number)) & (F.abs(number) < 2**53), number).try_cast(kind)
+    return F.coalesce(text.try_cast(kind), whole)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True,
              tokens=MISSING_TOKENS) -> DataFrame:
     """Read CSV text with a header, treating every missing-value token as NULL.
 
     All fields are read as text first, so leading zeros (zip codes) survive and a
     token such as ``NA`` never fails a numeric cast; typed columns are then
-    converted with ``try_cast`` so malformed numbers become NULL.
+    converted with ``try_cast`` so malformed numbers become NULL. Quoted fields may hold
+    line breaks. Without a schema every column stays text under its name in the header.
     """
+    reader = spark.read.option("header", header).option("escape", '"').option("multiLine", True)
+    if schema is None:
+        text = reader.csv(path)
+        schema = text.schema
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.option("header", header).option("escape", '"').schema(as_text).csv(path)
+    raw = reader.schema(as_text).csv(path)
     cols = []
     for f in schema.fields:
         c = F.when(F.col(f.name).isin(*tokens), None).otherwise(F.col(f.name))
-        if not isinstance(f.dataType, T.StringType):
+        if isinstance(f.dataType, T.IntegralType):
+            c = whole_number(c, f.dataType)
+        elif not isinstance(f.dataType, T.StringType):
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return raw.select(*cols)

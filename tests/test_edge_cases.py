@@ -18,6 +18,8 @@ from fraudframe.operators.cleaning import (
 from fraudframe.operators.joins import join_with_suffixes
 from fraudframe.operators.ordered import exact_quantiles, running_totals
 from fraudframe.operators.sampling import smote_nc
+from fraudframe.operators.profiling import target_correlation
+from fraudframe.operators.sampling import row_key
 from fraudframe.sources.ingest import SchemaMismatch, csv_scan, normalize, read_raw
 from fraudframe.sources.tables import CUSTOMERS
 
@@ -37,6 +39,31 @@ def test_csv_keeps_leading_zeros_and_nulls_missing_tokens(spark):
     assert rows[2]["age"] is None and rows[2]["credit_score"] is None
 
 
+def test_csv_reads_gapped_integers_and_quoted_line_breaks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="fraudframe-csv-"), "customers.csv")
+    # Made-up customer rows for the test.
+    with open(path, "w") as fh:
+        fh.write("customer_id,name,age,email,phone,country,credit_score,join_date\n")
+        fh.write('99180.0,"Ann\nLee ""A""",30.5,a@x,555,X,7e2,2020-01-01\n')
+    row = csv_scan(spark, path, CUSTOMERS).first()
+    assert (row.customer_id, row.name, row.age, row.credit_score) == (99180, 'Ann\nLee "A"', None, 700)
+    assert csv_scan(spark, path).first().customer_id == "99180.0"
+
+
+@pytest.mark.parametrize("copies", [10, 97])
+def test_correlation_with_a_constant_is_null(spark, copies):
+    rows = [(0.1, float(i), i % 2, 1) for i in range(copies)]
+    df = spark.createDataFrame(rows, "same double, varies double, Class long, all_fraud long")
+    got = {r.column_name: r.r for r in target_correlation(df, ["same", "varies"]).collect()}
+    assert got["same"] is None and got["varies"] is not None
+    assert all(r.r is None for r in target_correlation(df, ["same", "varies"], "all_fraud").collect())
+
+
+def test_row_keys_differ_by_microseconds(spark):
+    df = spark.sql("select timestamp_micros(id) as t from range(1, 4)")
+    assert df.select(row_key(["t"])).distinct().count() == 3
+
+
 def test_normalize_nulls_tokens_and_nan_only(spark):
     df = spark.createDataFrame([("NA", float("nan")), (" NA", 1.0), ("na", 2.0), ("", 3.0)],
                                "s string, d double")
