@@ -14,7 +14,7 @@ adaptive skew splitting for hot customers.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from fraudframe.operators.cleaning import (
 from fraudframe.operators.joins import (
     DEFAULT_BROADCAST_ROWS, join_detail, join_dimension, join_optional,
 )
+from fraudframe.session import Scratch, fresh_work_path
 from fraudframe.sources.ingest import (
     INGESTED_VIEWS_SQL, ingest_raw_tables, load_tables, read_table,
 )
@@ -117,19 +118,21 @@ def _stage(step: str, phase: str, df: DataFrame, with_fraud: bool) -> DataFrame:
         F.lit(step).alias("step"), F.lit(phase).alias("phase"), "rows", "fraud")
 
 
-def audit(tables: Mapping[str, DataFrame], denied_pairs: DataFrame,
-          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows before and after each cleaning step, and the fraud rows each removes.
+def prepare_in_steps(tables: Mapping[str, DataFrame], denied_pairs: DataFrame, scratch: Scratch,
+                     columns: Sequence[str] = (),
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The merged rows before the last cleaning step, and the row counts around every step.
 
-    Each stage's result is persisted (memory, spilling to disk) so every count
-    reads it instead of recomputing the de-duplication and join shuffles.
+    Each step is computed once and saved in ``scratch``, where the counts and the
+    next step read it. ``columns`` narrows the merged rows.
     """
-    cleaned = {name: deduplicate(tables[name]).persist() for name in SOURCE_TABLES}
-    tx_after = exclude_key_pairs(cleaned["transactions"], denied_pairs,
-                                 max_rows=max_broadcast_rows).persist()
+    cleaned = {name: scratch.save(deduplicate(tables[name]), name) for name in SOURCE_TABLES}
+    tx_after = scratch.save(exclude_key_pairs(cleaned["transactions"], denied_pairs,
+                                              max_rows=max_broadcast_rows), "kept")
     merged = merge_six(tx_after, cleaned["locations"], cleaned["flags"],
                        cleaned["time_table"], cleaned["devices"], cleaned["customers"],
-                       max_broadcast_rows).select("Class", "name").persist()
+                       max_broadcast_rows)
+    merged = scratch.save(merged.select(*columns) if columns else merged, "merged")
     final = drop_missing(merged, ["name"])
     parts = []
     for name in SOURCE_TABLES:
@@ -149,37 +152,52 @@ def audit(tables: Mapping[str, DataFrame], denied_pairs: DataFrame,
     def pick(phase: str, col: str):
         return F.max(F.when(F.col("phase") == phase, F.col(col)))
 
-    return (stacked.groupBy("step")
-            .agg(pick("before", "rows").alias("rows_before"),
-                 pick("after", "rows").alias("rows_after"),
-                 (pick("before", "fraud") - pick("after", "fraud")).alias("fraud_removed"))
-            .select("step", "rows_before", "rows_after",
-                    (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
-                    "fraud_removed"))
+    counts = (stacked.groupBy("step")
+              .agg(pick("before", "rows").alias("rows_before"),
+                   pick("after", "rows").alias("rows_after"),
+                   (pick("before", "fraud") - pick("after", "fraud")).alias("fraud_removed"))
+              .select("step", "rows_before", "rows_after",
+                      (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
+                      "fraud_removed"))
+    return merged, counts
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts around every step of the preparation, with fraud rows removed."""
     t = load_tables(spark, tables_dir, SOURCE_TABLES + ["denied_pairs"])
-    return audit(t, t["denied_pairs"])
+    with Scratch(spark, "audit") as scratch:
+        return prepare_in_steps(t, t["denied_pairs"], scratch, ["Class", "name"])[1].checkpoint()
 
 
-def write_prepared(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write the prepared table to ``out_path`` and return the step audit."""
-    prepared_transactions(spark, tables_dir).write.mode("overwrite").parquet(out_path)
-    return cleaning_audit(spark, tables_dir).cache()
+def write_prepared(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write the prepared table to ``folder``/transactions and its row counts per step to ``folder``/audit."""
+    t = load_tables(spark, tables_dir, SOURCE_TABLES + ["denied_pairs"])
+    with Scratch(spark, "prepare") as scratch:
+        merged, counts = prepare_in_steps(t, t["denied_pairs"], scratch)
+        finish_prepared(merged).write.parquet(f"{folder}/transactions")
+        counts.coalesce(1).write.parquet(f"{folder}/audit")
+
+
+def prepare_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the prepared table and its row counts per step; returns the table as written.
+
+    Both lie in a new folder ``prepared-...`` below ``spark.checkpoint.dir``, which
+    ``inputFiles()`` of the result names.
+    """
+    folder = fresh_work_path(spark, "prepared")
+    write_prepared(spark, tables_dir, folder)
+    return spark.read.parquet(f"{folder}/transactions")
 
 
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalize and write the eight raw tables; one count line per table."""
-    from fraudframe.session import fresh_work_path
-
     return ingest_raw_tables(spark, tables_dir, fresh_work_path(spark, "ingested"))
 
 
 __all__ = [
     "merge_six", "finish_prepared", "clean_sources", "prepare", "prepared_transactions",
-    "integrated_six", "integrated_three", "audit", "cleaning_audit", "write_prepared",
+    "integrated_six", "integrated_three", "prepare_in_steps", "cleaning_audit", "write_prepared",
+    "prepare_transactions",
     "ingest_report", "read_table",
 ]
 
