@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudframe.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, join_small
+from fraudframe.operators.joins import DEFAULT_BROADCAST_ROWS, join_small
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
@@ -27,26 +27,12 @@ def exclude_key_pairs(df: DataFrame, denylist: DataFrame,
     """Remove rows whose key tuple is listed in ``denylist``.
 
     A row with a NULL key part is never removed (a NULL matches no listed
-    pair). If ``df`` lacks a key column it is returned unchanged. A denylist
-    measured under ``max_rows`` is broadcast to an anti-join; a larger one is
-    grouped by the first key and joined on that key alone, so the rows are
-    shuffled by ``transaction_id`` only, the partitioning the detail joins that
-    follow need anyway.
+    pair). If ``df`` lacks a key column it is returned unchanged.
     """
     keys = list(keys)
     if not set(keys).issubset(df.columns):
         return df
-    pairs = denylist.select(*keys).dropDuplicates()
-    if fits_broadcast(pairs, max_rows) or len(keys) == 1:
-        return join_small(df, pairs, keys, "left_anti", max_rows)
-    first, rest = keys[0], keys[1:]
-    listed = pairs.groupBy(first).agg(
-        F.collect_list(F.struct(*rest)).alias("__listed"))
-    probe = F.struct(*[F.col(c) for c in rest])
-    hit = F.coalesce(F.array_contains(F.col("__listed"), probe), F.lit(False))
-    for c in rest:
-        hit = hit & F.col(c).isNotNull()
-    return df.join(listed, first, "left").where(~hit).select(*df.columns)
+    return join_small(df, denylist.select(*keys).dropDuplicates(), keys, "left_anti", max_rows)
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:

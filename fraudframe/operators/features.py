@@ -4,8 +4,8 @@ Group features (counts and means per country, city, merchant, device or
 customer) are computed with ``groupBy`` and joined back, never with a window
 partitioned by the key: a window would send every row of a hot key (one
 merchant or customer can hold a tenth of all rows) through one task, while the
-aggregation combines map-side and the join back is broadcast by adaptive
-execution once the per-key table's measured size is small. Rows whose key is
+aggregation combines map-side and the join back is a broadcast once the
+per-key table's measured size is small. Rows whose key is
 NULL find no group and get NULL.
 
 Encoders learn a bounded vocabulary (at most ``top`` values, or the distinct
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fraudframe.functions.columns import days_between, strict_iso_date
 from fraudframe.operators.joins import DEFAULT_BROADCAST_ROWS, join_small
+from fraudframe.session import ensure_checkpoint_dir
 
 
 def group_stats(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column]) -> DataFrame:
@@ -35,14 +36,12 @@ def group_stats(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column])
 def join_back(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a per-key table back onto the rows it was aggregated from.
 
-    No broadcast is forced: the per-key table is the output of a shuffle, so
-    adaptive execution knows its exact size once it is built and broadcasts it
-    only under ``spark.sql.adaptive.autoBroadcastJoinThreshold``; larger tables
-    join by sort-merge, where skewed (hot-key) partitions of the rows are split.
+    The per-key table is built first and measured. A small one is broadcast, so
+    the rows are not shuffled by keys as few and as hot as countries; a larger one
+    joins by sort-merge, where skewed (hot-key) partitions of the rows are split.
     """
-    keys = list(keys)
-    order = df.columns + [c for c in stats.columns if c not in keys]
-    return df.join(stats, keys, "left").select(*order)
+    ensure_checkpoint_dir(df.sparkSession)
+    return join_small(df, stats.checkpoint(), keys, "left")
 
 
 def attach_stats(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column]) -> DataFrame:

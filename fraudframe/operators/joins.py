@@ -3,7 +3,7 @@
 Large-to-large joins (transactions with locations, flags and times) are left to
 a shuffle on ``transaction_id``; Spark keeps that hash partitioning across the
 three joins, so each input is shuffled once. A side is broadcast only after its
-row count has been measured and found under ``max_rows``; beyond that the join
+rows and bytes have been measured and found small; beyond that the join
 falls back to a shuffle join, where adaptive execution splits partitions of hot
 keys (one customer can hold a tenth of all payments).
 """
@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join may broadcast after measuring it.
+# Largest side, in rows and in bytes of its values as text, that a join may broadcast after measuring it.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 100_000_000
 
 
 def _keys(on) -> list[str]:
@@ -25,7 +26,9 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     """Measure ``df`` (one counting job) and report whether it may be broadcast."""
     if max_rows <= 0:
         return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    row = df.select(size.alias("size")).limit(max_rows + 1).agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).first()
+    return row["rows"] <= max_rows and (row["bytes"] or 0) <= MAX_BROADCAST_BYTES
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

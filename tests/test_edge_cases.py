@@ -295,7 +295,7 @@ def test_count_points_below_strict_and_inclusive(spark):
         assert got[(i, False)] == int((pts <= v).sum())
 
 
-def test_large_denylist_path_matches_broadcast_path(spark):
+def test_denylist_joins_alike_with_and_without_broadcast(spark):
     rows = spark.createDataFrame([("t", 1), ("t", 2), ("t", None), ("u", 1), (None, 1)],
                                  "transaction_id string, customer_id bigint")
     deny = spark.createDataFrame([("t", 1), ("t", 1), ("u", 5), ("v", 1)],
