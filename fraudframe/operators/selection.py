@@ -140,17 +140,21 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "Cla
     radius = knn_radius(long, ["column_name", "y"], "x", k).persist()
 
     # m = #(x_j < x + r) - #(x_j <= x - r), over every kept row of any class.
-    # A row is identified by (feature, class, value): tie-broken values are distinct.
+    # A value repeated millions of times exhausts the noise: copies that stay equal
+    # have r = 0 and count each other, m = #(x_j <= x) - #(x_j < x). Equal values of
+    # a class share r and m, so (feature, class, value) identifies a probe.
     points = radius.select("column_name", F.col("x").alias("v"))
+    apart = F.col("r") > 0
     probes = radius.select("column_name", "y", "x", (F.col("x") + F.col("r")).alias("v"),
-                           F.lit(True).alias("strict")).unionByName(
+                           F.lit(True).alias("upper"), apart.alias("strict")).unionByName(
         radius.select("column_name", "y", "x", (F.col("x") - F.col("r")).alias("v"),
-                      F.lit(False).alias("strict")))
+                      F.lit(False).alias("upper"), (~apart).alias("strict")))
     counted = count_points_below(points, probes, ["column_name"], "v", "strict",
-                                 ["y", "x", "strict"], "below")
+                                 ["y", "x", "upper"], "below")
+    within = (F.max(F.when(F.col("upper"), F.col("below")))
+              - F.max(F.when(~F.col("upper"), F.col("below"))))
     probe_counts = counted.groupBy("column_name", "y", "x").agg(
-        (F.max(F.when(F.col("strict"), F.col("below")))
-         - F.max(F.when(~F.col("strict"), F.col("below")))).alias("m"))
+        F.greatest(within, F.lit(1)).alias("m"))
     per_row = radius.join(probe_counts, ["column_name", "y", "x"])
     totals = per_row.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
@@ -201,15 +205,15 @@ HSIC_CELL_REACH = 8
 HSIC_TERMS = 13
 
 
-HSIC_MOMENTS_SCHEMA = "column_name string, cell bigint, j int, v double"
+HSIC_MOMENTS_SCHEMA = "column_name string, cell bigint, moments array<double>"
 
 
 def _hsic_moments(cells: DataFrame) -> DataFrame:
     """Per (column, cell, j): the cell's moment ``j = (D + reach) * terms + k``,
     the sum of w * exp(-u^2 - 2 D u) * u^k.
 
-    Each task turns its Arrow batches into the moment matrix with NumPy and
-    adds it up per cell, emitting one row per (cell, moment); Spark then adds
+    Each task turns its Arrow batches into the moment matrix with NumPy, adds
+    it up per cell over all batches and emits one row per cell; Spark then adds
     the per-task partials. Rows never leave their task, only per-cell sums do.
     """
     import numpy as np
@@ -220,31 +224,23 @@ def _hsic_moments(cells: DataFrame) -> DataFrame:
     width = len(ds) * HSIC_TERMS
 
     def partial(batches):
+        sums = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
             u = pdf["u"].to_numpy("float64")
             w = pdf["w"].to_numpy("float64")
             e = w[:, None] * np.exp(-(u * u)[:, None] - 2.0 * u[:, None] * ds[None, :])
             powers = u[:, None] ** ks[None, :]
             m = (e[:, :, None] * powers[:, None, :]).reshape(len(u), width)
-            groups = pdf.groupby(["column_name", "cell"], sort=False).indices
-            names, cells_, blocks = [], [], []
-            for (name, cell), rows in groups.items():
-                names.append(name)
-                cells_.append(cell)
-                blocks.append(m[rows].sum(axis=0))
-            sums = np.vstack(blocks)
-            g = len(names)
-            yield pd.DataFrame({
-                "column_name": np.repeat(np.array(names, dtype=object), width),
-                "cell": np.repeat(np.array(cells_, dtype="int64"), width),
-                "j": np.tile(np.arange(width, dtype="int32"), g),
-                "v": sums.reshape(g * width)})
+            for cell, rows in pdf.groupby(["column_name", "cell"], sort=False).indices.items():
+                sums[cell] = sums.get(cell, 0.0) + m[rows].sum(axis=0)
+        if sums:
+            names, numbers = zip(*sums)
+            yield pd.DataFrame({"column_name": names, "cell": numbers, "moments": list(sums.values())})
 
     parts = cells.select("column_name", "cell", "u", "w").mapInPandas(
         partial, HSIC_MOMENTS_SCHEMA)
-    return parts.groupBy("column_name", "cell", "j").agg(F.sum("v").alias("v"))
+    return (parts.select("column_name", "cell", F.posexplode("moments").alias("j", "v"))
+            .groupBy("column_name", "cell", "j").agg(F.sum("v").alias("v")))
 
 
 def hsic_sums(weighted: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from fraudframe.functions.columns import digamma_value
+from fraudframe.operators import models
 from fraudframe.operators import selection as sel
 from fraudframe.operators.sampling import nearest_neighbours, smote_nc, stratified_split
 
@@ -38,7 +39,7 @@ def _mi_brute(x, y, k=3):
         r[m] = np.sort(d, axis=1)[:, kl - 1]
         kk[m] = kl
         counts[m] = m.sum()
-    mm = np.array([(np.abs(x - xi) < ri).sum() for xi, ri in zip(x, r)])
+    mm = np.array([(np.abs(x - xi) < ri).sum() if ri > 0 else (x == xi).sum() for xi, ri in zip(x, r)])
     psi = np.vectorize(digamma_value)
     return max(0.0, digamma_value(n) + psi(kk).mean() - psi(counts).mean() - psi(mm).mean())
 
@@ -60,6 +61,27 @@ def test_mutual_information_matches_brute_force(spark):
     assert got["c"]["mi"] >= 0.0
 
 
+def test_mutual_information_counts_copies_that_noise_cannot_separate(spark, monkeypatch):
+    monkeypatch.setattr(sel, "tie_broken_values", lambda long, seed: long)
+    rng = np.random.default_rng(5)
+    y = (rng.random(300) < 0.3).astype(int)
+    x = np.round(rng.exponential(4, 300)) + 2 * y
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(x, y)], "x double, Class bigint")
+    got = sel.mutual_information(df, ["x"]).first()["mi"]
+    assert math.isclose(got, _mi_brute(x, y), rel_tol=1e-9)
+
+
+def test_trees_of_any_depth_have_at_most_31_leaves(spark):
+    rng = np.random.default_rng(6)
+    x = rng.exponential(1, (1500, 2))
+    y = (np.sin(6 * x[:, 0]) + x[:, 1] > 1).astype(int)
+    df = spark.createDataFrame([(*map(float, r), int(t)) for r, t in zip(x, y)], "a double, b double, Class bigint")
+    preset = models.Preset("deep", models.ANY_DEPTH, trees=3, min_share=1 / 31)
+    trees = models.train_gbt(df, ["a", "b"], "Class", preset).trees
+    assert max(t.depth for t in trees) > 4
+    assert all((t.numNodes + 1) // 2 <= 31 for t in trees)
+
+
 def test_hsic_matches_dense_kernel_sum(spark):
     df, *_ = _labelled_frame(spark)
     got = {r["column_name"]: r["hsic"] for r in sel.hsic(df, ["a", "b", "c"]).collect()}
