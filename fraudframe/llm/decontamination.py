@@ -30,10 +30,8 @@ STEP = 48
 # Benchmark items that one pass over the corpus looks for.
 BLOCK_ITEMS = 2000
 
-# Words that occur more often than once in so many words tell nothing. A passage is compared
-# if it has MIN_TERMS others, or half of them, in common with one item.
-COMMON = 1 / 5000
-MIN_TERMS = 3
+# Words of an item's key that a passage must have to be compared with the item.
+KEY_WORDS = 3
 
 RANK = 128
 COSINE = 0.35
@@ -91,8 +89,24 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def part_keys(parts: list[Item], frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest words of every part, as (word, part) pairs by word, and how many a passage must have.
+
+    A passage that repeats ITEM_SHARE of a part lacks the other words at most. So it has at least
+    ``k`` of the part's rarest words if these are ``k`` more than it may lack, however frequent they are.
+    """
+    pairs, needed = [], []
+    for k, part in enumerate(parts):
+        repeated = int(np.ceil(ITEM_SHARE * len(part.words) - 1e-9))
+        needed.append(min(KEY_WORDS, repeated))
+        rarest = sorted(part.words, key=lambda w: (frequency[w], w))
+        pairs += [(w, k) for w in rarest[:len(rarest) - repeated + needed[-1]]]
+    of_word, having = np.array(sorted(pairs)).T
+    return of_word, having, np.array(needed)
+
+
 class Passages:
-    """The passages of a column of texts, as (passage, term) pairs of telling words."""
+    """The passages of a column of texts, as (passage, term) pairs of the words marked in ``telling``."""
 
     def __init__(self, texts: pa.Array, vocabulary: pa.Array, telling: np.ndarray):
         self.words, begins = vocabulary_places(texts, vocabulary)
@@ -223,20 +237,17 @@ def _find_block(texts: DataFrame, parts: list[Item], vocabulary: pa.Array, schem
     for row in texts.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         frequency[row.term + 1] = row.n
     total, frequency = frequency.sum() + 1, frequency[1:]
-    weights = np.where(frequency <= max(COMMON * total, 20), np.log(total / (frequency + 1)), 0.0)
-    telling = weights > 0
+    weights = np.log1p(total / (frequency + 1))
     known = np.zeros((len(parts), len(vocabulary)))
     for k, part in enumerate(parts):
         known[k, part.words] = 1
     known *= weights
-    needed = np.minimum(MIN_TERMS, np.maximum(1, -(-(known > 0).sum(axis=1) // 2)))
-    # Parts that have a term, term after term.
-    of_term, having = np.nonzero(known.T > 0)
-    first = np.searchsorted(of_term, np.arange(len(vocabulary) + 1))
+    of_word, having, needed = part_keys(parts, frequency)
+    first = np.searchsorted(of_word, np.arange(len(vocabulary) + 1))
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            p = Passages(piece.column("text"), vocabulary, telling)
+            p = Passages(piece.column("text"), vocabulary, np.ones(len(vocabulary), bool))
             n = np.diff(first)[p.term]
             at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[p.term], n)
             shared, count = np.unique(np.repeat(p.passage, n) * len(parts) + having[at], return_counts=True)

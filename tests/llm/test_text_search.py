@@ -57,6 +57,15 @@ def test_reworded_items_and_odd_rows(spark):
     assert find_leaks(df, benchmark.limit(0)).collect() == [] == find_leaks(df.limit(0), benchmark).collect()
 
 
+def test_items_in_many_documents(spark):
+    # Items and texts are made up for the test: one item stands in half of all documents.
+    rng = random.Random(3)
+    item = " ".join(f"q{k}" for k in range(20))
+    rows = [(k, " ".join(f"w{rng.randrange(3000)}" for _ in range(150)) + (f" {item}" if k % 2 else "")) for k in range(60)]
+    got = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in got.collect()) == list(range(1, 60, 2))
+
+
 def test_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
