@@ -1,11 +1,9 @@
-"""Benchmark passages inside documents, also reworded ones, by latent semantic retrieval.
-
-Documents are read in overlapping passages. Passages become TF-IDF vectors over the words
-of the benchmark, weighted by how rare a word is in the whole corpus, and a
-randomised singular value decomposition over all of them gives the latent space in which
-passages and benchmark items are compared by cosine. For every candidate the longest
-common subsequence of words tells how much of the item, and of its answer (its last
-sentence), the passage repeats in order.
+"""Benchmark passages inside documents, also reworded ones, by their rarest words and word order.
+
+Documents are read in overlapping passages. A passage that repeats enough of a benchmark item
+cannot lack all of the item's rarest words, so these find every passage worth comparing. The
+longest common subsequence of words then tells how much of the item, and of its answer (its
+last sentence), the passage repeats in order.
 """
 
 from __future__ import annotations
@@ -33,8 +31,6 @@ BLOCK_ITEMS = 2000
 # Words of an item's key that a passage must have to be compared with the item.
 KEY_WORDS = 3
 
-RANK = 128
-COSINE = 0.35
 ITEM_SHARE = 0.6
 ANSWER_SHARE = 0.6
 
@@ -124,81 +120,6 @@ class Passages:
         self.passage, self.term = pairs // len(vocabulary), pairs % len(vocabulary)
 
 
-def _vectors(passage: np.ndarray, term: np.ndarray, basis: np.ndarray, n: int) -> np.ndarray:
-    """Sums of basis rows per passage; every passage must have a term, in ascending order."""
-    return np.add.reduceat(basis[term], np.searchsorted(passage, np.arange(n))) if n else np.zeros((0, basis.shape[1]))
-
-
-def _sum_over(table: DataFrame, weigh, size: int) -> np.ndarray:
-    """Sum of the arrays that ``weigh(passage, term, count)`` gives for all batches of a sparse table.
-
-    A task adds up its own batches; the partial sums are added per slice of the array.
-    """
-    slices = 16
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            terms = batch.column("terms")
-            counts = np.diff(terms.offsets.to_numpy())
-            if len(counts):
-                total += weigh(np.repeat(np.arange(len(counts)), counts), terms.flatten().to_numpy(), len(counts)).ravel()
-        parts = np.array_split(total, slices)
-        yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
-                                         ["slice", "part"])
-
-    def add(key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            for part in batch.column("part"):
-                total = total + np.frombuffer(part.as_py())
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
-                                         ["slice", "part"])
-
-    schema = "slice int, part binary"
-    rows = table.mapInArrow(partial, schema).groupBy("slice").applyInArrow(_one_table(add), schema).collect()
-    return np.concatenate([np.frombuffer(r.part) for r in sorted(rows)]) if rows else np.zeros(size)
-
-
-def _one_table(add):
-    return lambda key, table: pa.Table.from_batches(list(add(key, iter(table.to_batches()))))
-
-
-def latent_space(table: DataFrame, weights: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Leading right singular directions of the TF-IDF matrix, by two passes over all passages.
-
-    ``start`` holds vectors whose random mixtures begin the search for the range.
-    """
-    m, rank = len(weights), min(RANK, len(weights), len(start))
-    mixture = start.T @ np.random.default_rng(1).normal(size=(len(start), rank))
-
-    def spread(basis: np.ndarray):
-        weighted = basis * weights[:, None]
-
-        def weigh(passage, term, n):
-            found = _vectors(passage, term, weighted, n)
-            out = np.zeros((m, rank))
-            np.add.at(out, term, found[passage])
-            return out * weights[:, None]
-        return weigh
-
-    seen = _sum_over(table, spread(mixture), m * rank).reshape(m, rank)
-    # What the items hold themselves stays in the space, also where no passage has it yet.
-    basis, _ = np.linalg.qr(seen / max(np.abs(seen).max(), 1e-300) + mixture / max(np.abs(mixture).max(), 1e-300))
-    weighted = basis * weights[:, None]
-
-    def inner(passage, term, n):
-        found = _vectors(passage, term, weighted, n)
-        return found.T @ found
-
-    _, turn = np.linalg.eigh(_sum_over(table, inner, rank * rank).reshape(rank, rank))
-    return basis @ turn[:, ::-1]
-
-
-def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """(id, item_id, item_share, answer_share) for every benchmark item that a document repeats.
@@ -236,56 +157,33 @@ def _find_block(texts: DataFrame, parts: list[Item], vocabulary: pa.Array, schem
     frequency = np.zeros(len(vocabulary) + 1)
     for row in texts.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         frequency[row.term + 1] = row.n
-    total, frequency = frequency.sum() + 1, frequency[1:]
-    weights = np.log1p(total / (frequency + 1))
-    known = np.zeros((len(parts), len(vocabulary)))
-    for k, part in enumerate(parts):
-        known[k, part.words] = 1
-    known *= weights
-    of_word, having, needed = part_keys(parts, frequency)
+    of_word, having, needed = part_keys(parts, frequency[1:])
     first = np.searchsorted(of_word, np.arange(len(vocabulary) + 1))
 
-    def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            p = Passages(piece.column("text"), vocabulary, np.ones(len(vocabulary), bool))
+            p = Passages(piece.column("text"), vocabulary, np.diff(first) > 0)
             n = np.diff(first)[p.term]
             at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[p.term], n)
             shared, count = np.unique(np.repeat(p.passage, n) * len(parts) + having[at], return_counts=True)
-            kept = np.unique(shared[count >= needed[shared % len(parts)]] // len(parts))
-            inside = np.isin(p.passage, kept)
-            counts = np.bincount(p.passage[inside], minlength=len(p.text))[kept]
-            offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-            own = [p.words[p.start[k]:p.end[k]] for k in kept]
-            borders = np.append(0, np.cumsum([len(w) for w in own])).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("id").take(pa.array(p.text[kept])),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(p.term[inside].astype(np.int32))),
-                 pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(own) if own else np.zeros(0), pa.int32()))],
-                ["id", "terms", "words"])
-
-    table = scratch.save(texts.mapInArrow(sparse, "id long, terms array<int>, words array<int>"), f"passages{name}")
-    space = latent_space(table.select("terms"), weights, known)
-    targets, weighted = _unit(known @ space), space * weights[:, None]
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, own = batch.column("terms"), batch.column("words")
-            counts, borders = np.diff(terms.offsets.to_numpy()), own.offsets.to_numpy()
-            if not len(counts):
-                continue
-            x = _vectors(np.repeat(np.arange(len(counts)), counts), terms.flatten().to_numpy(), weighted, len(counts))
-            ids, values, rows = batch.column("id").to_pylist(), own.values.to_numpy(), []
-            for i, k in zip(*np.nonzero(_unit(x) @ targets.T >= COSINE)):
-                part, passage = parts[k], values[borders[i]:borders[i + 1]].tolist()
+            ids, rows, last = piece.column("id"), [], -1
+            for pair in shared[count >= needed[shared % len(parts)]].tolist():
+                i, part = pair // len(parts), parts[pair % len(parts)]
+                if i != last:
+                    passage, last = p.words[p.start[i]:p.end[i]].tolist(), i
+                    present = set(passage)
+                # Words in any order are counted first, which is faster and never less.
+                if sum(map(present.__contains__, part.words)) / len(part.words) < ITEM_SHARE:
+                    continue
                 share = common_subsequence(part.words, passage) / len(part.words)
                 if share >= ITEM_SHARE:
                     answer = common_subsequence(part.words[-part.answer:], passage) / part.answer if part.answer else 1.0
                     if answer >= ANSWER_SHARE:
-                        rows.append((ids[i], part.item, share, answer))
+                        rows.append((ids[int(p.text[i])].as_py(), part.item, share, answer))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["id", "item", "item_share", "answer_share"])
 
-    return scratch.save(table.mapInArrow(verify, schema), f"found{name}")
+    return scratch.save(texts.mapInArrow(compare, schema), f"found{name}")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

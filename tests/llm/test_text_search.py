@@ -66,6 +66,20 @@ def test_items_in_many_documents(spark):
     assert sorted(r.doc_id for r in got.collect()) == list(range(1, 60, 2))
 
 
+def test_items_without_their_rarest_words(spark):
+    # Items and texts are made up for the test: each item has 9 frequent words and 6 that only it has, all of them replaced.
+    rng = random.Random(4)
+    common = [f"c{k}" for k in range(300)]
+    items, rows = [], [(k, " ".join(rng.choices(common, k=200))) for k in range(100)]
+    for k in range(40):
+        frequent = rng.sample(common, 9)
+        order = rng.sample([*frequent, *[f"r{k}x{n}" for n in range(6)]], 15)
+        items.append((k, " ".join(order)))
+        rows.append((1000 + k, " ".join([f"z{n}" for n in range(40)] + [w if w in frequent else "other" for w in order])))
+    got = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(1000 + k, k) for k in range(40)} <= {(r.doc_id, r.item_id) for r in got.collect()}
+
+
 def test_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
