@@ -137,8 +137,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
         items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text")).distinct()
         items = scratch.save(items.where("item is not null and text is not null"), "items")
         found, last, block = spark.createDataFrame([], schema), None, 0
-        while rows := (items if last is None else items.where(F.col("item") > last)).orderBy("item").limit(BLOCK_ITEMS).collect():
-            last = rows[-1].item
+        while rows := (items if last is None else items.where(last)).orderBy("item", "text").limit(BLOCK_ITEMS).collect():
+            item, text = F.lit(rows[-1].item), F.lit(rows[-1].text)
+            last = (F.col("item") > item) | (F.col("item") == item) & (F.col("text") > text)
             parts, vocabulary = item_parts([tuple(r) for r in rows])
             if parts:
                 found = found.union(_find_block(texts, parts, vocabulary, schema, scratch, str(block)))

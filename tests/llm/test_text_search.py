@@ -80,6 +80,14 @@ def test_items_without_their_rarest_words(spark):
     assert {(1000 + k, k) for k in range(40)} <= {(r.doc_id, r.item_id) for r in got.collect()}
 
 
+def test_texts_of_one_item_in_two_blocks(spark, monkeypatch):
+    monkeypatch.setattr("fraudframe.llm.decontamination.BLOCK_ITEMS", 2)
+    texts = [" ".join(f"{letter}{k}" for k in range(12)) for letter in "abc"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, t) for t in texts], "item_id long, text string")
+    assert sorted(r.doc_id for r in find_leaks(df, benchmark).collect()) == [0, 1, 2]
+
+
 def test_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
