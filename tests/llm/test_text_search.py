@@ -6,7 +6,7 @@ import random
 import re
 
 from fraudframe.llm.decontamination import common_subsequence, document_leaks, find_leaks
-from fraudframe.llm.licenses import NOTICES, document_licenses, find_licenses
+from fraudframe.llm.licenses import FULL_TEXTS, NOTICES, document_licenses, find_licenses
 
 
 def plain(text: str | None) -> str:
@@ -33,6 +33,14 @@ def test_changed_notices_and_odd_rows(spark):
     assert find_licenses(df.limit(0)).collect() == []
 
 
+def test_full_texts_and_short_notices(spark):
+    rows = [(k, f"{'x ' * 300}Copyright A. Author\n{text}{' y' * 300}") for k, text in enumerate(FULL_TEXTS.values())]
+    rows.append((9, "Some words before. ALL RIGHTS\nreserved, and more after them."))
+    got = {(r.doc_id, r.license): r for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(got) == {*enumerate(FULL_TEXTS), (9, "All-Rights-Reserved")}
+    assert got[9, "All-Rights-Reserved"].first_word == 3
+
+
 def test_leaks_of_the_documents_table(spark, small_dir):
     documents, items = tables(spark, small_dir, ("documents", "doc_id", "text"), ("benchmark", "item_id", "text"))
     want = {(i, k) for i, text in documents for k, item in items if plain(item) in plain(text)}
