@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -85,9 +87,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most this many rows at once to Python while the block runs its jobs.
+
+    For rows that hold whole texts or long arrays: Spark keeps a few copies of a batch.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 __all__ = [
     "RECOMMENDED_CONF", "build_session", "ensure_checkpoint_dir", "work_path",
-    "fresh_work_path", "path_exists", "materialize", "Scratch",
+    "fresh_work_path", "path_exists", "arrow_batches", "materialize", "Scratch",
     "tables_fingerprint",
 ]
 
