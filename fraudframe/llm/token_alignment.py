@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fraudframe.llm.token_files import word_borders
 from fraudframe.llm.wordarrays import pieces, text_buffer
-from fraudframe.session import Scratch
+from fraudframe.session import Scratch, arrow_batches
 from fraudframe.sources.ingest import table_path
 
 TOKENIZER_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -34,14 +34,18 @@ RANGE_BYTES = 1 << 16
 # Fragments that one step of the tree puts together.
 JOINED = 8
 
-# Words that are remembered, and the longest of them; words encoded in one call.
-KNOWN_WORDS = 200_000
+# Words that are remembered at most, and the longest of them; words encoded in one call.
+KNOWN_WORDS = 120_000
 LONG_WORD = 200
 LINES = 2000
 
+# Texts that Spark and Python hand each other at once.
+BATCH_ROWS = 1000
 # Tokens turned into arrays at once; pairs of ids sent to the executors at once.
-PIECE_TOKENS = 1 << 20
+PIECE_TOKENS = 1 << 18
 PAIRS = 4_000_000
+# Different pairs that a task counts before it hands them on.
+HELD_PAIRS = 1_000_000
 
 ALIGNED = "a_ids array<int>, b_ids array<int>"
 FRAGMENT = f"text long, part long, cut boolean, prefix binary, {ALIGNED}, suffix binary, wrong boolean"
@@ -79,7 +83,9 @@ class PairEncoder:
         self.a_sizes = np.array([len(t) for t in self.a_bytes], np.int64)
         self.b_sizes = np.array([len(t) for t in self.b_bytes], np.int64)
         self.line_feeds = self._a("\n")[0], self._b("")[0]
+        # Words met lately, and those met before them; what is in neither is forgotten.
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.older: dict[str, tuple[bytes, bytes] | None] = {}
 
     def _a(self, text: str) -> list[int]:
         return self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -123,11 +129,14 @@ class PairEncoder:
         coded = pa.Array.from_buffers(pa.large_string(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(
             np.ascontiguousarray(data))]).dictionary_encode()
         words = coded.dictionary.to_pylist()
-        new = self._encode([w for w in words if w not in self.known])
-        records = [self.known[w] if w in self.known else new[w] for w in words]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        self.known.update((w, r) for w, r in new.items() if len(w) <= LONG_WORD)
+        found = self._encode([w for w in words if w not in self.known and w not in self.older])
+        found |= {w: self.older[w] for w in words if w in self.older}
+        records = [found[w] if w in found else self.known[w] for w in words]
+        for word, record in found.items():
+            if len(word) <= LONG_WORD:
+                if len(self.known) >= KNOWN_WORDS // 2:
+                    self.known, self.older = {}, self.known
+                self.known[word] = record
         codes = coded.indices.to_numpy()
         first = np.searchsorted(borders, offsets)
         misspelt = np.append(0, np.cumsum(np.array([r is None for r in records])[codes]))
@@ -326,9 +335,9 @@ def pair_counts(aligned: DataFrame, paths: tuple[str, str]) -> DataFrame:
         for piece in token_slices(batches):
             found = pc.value_counts(pa.array(Links(piece, encoder.a_sizes, encoder.b_sizes).pairs(len(encoder.b_sizes))))
             held.append(pa.table({"pair": found.field(0), "n": found.field(1)}))
-            if sum(map(len, held)) > PIECE_TOKENS:
+            if sum(map(len, held)) > HELD_PAIRS:
                 held = [_summed(held)]
-                if len(held[0]) > PIECE_TOKENS // 2:
+                if len(held[0]) > HELD_PAIRS // 2:
                     yield from held.pop().to_batches()
         if held:
             yield from _summed(held).to_batches()
@@ -413,7 +422,8 @@ def alignment_digest(aligned: DataFrame, pairs: DataFrame, paths: tuple[str, str
 
 def alignment_report(documents: DataFrame, paths: tuple[str, str]) -> DataFrame:
     """Align ``documents`` (doc_id, text) and describe every text's groups and links."""
-    with Scratch(documents.sparkSession, "token-alignment") as scratch:
+    spark = documents.sparkSession
+    with Scratch(spark, "token-alignment") as scratch, arrow_batches(spark, BATCH_ROWS):
         aligned = align_tokens(scratch, documents, paths)
         pairs = scratch.save(pair_counts(aligned, paths), "pairs")
         return alignment_digest(aligned, pairs, paths).checkpoint()
