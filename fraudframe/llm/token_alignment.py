@@ -252,8 +252,10 @@ def _long_tokens(scratch: Scratch, texts: DataFrame, paths: tuple[str, str]) ->
     parts = scratch.save(ranges.repartition("text", "part").mapInArrow(encode, FRAGMENT), "fragments")
     most = parts.agg(F.max("part")).first()[0] or 0
     while most:
-        parts = parts.groupBy("text", F.expr(f"part div {JOINED}").alias("next")).applyInArrow(step, FRAGMENT)
+        # Every step is saved: steps in one stage would each keep Python workers of their own.
         most //= JOINED
+        parts = parts.groupBy("text", F.expr(f"part div {JOINED}").alias("next")).applyInArrow(step, FRAGMENT)
+        parts = scratch.save(parts, f"joined-to-{most}")
     return parts.mapInArrow(finish, f"text long, {ALIGNED}")
 
 
