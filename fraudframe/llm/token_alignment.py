@@ -39,8 +39,10 @@ KNOWN_WORDS = 120_000
 LONG_WORD = 200
 LINES = 2000
 
+# Bytes of short texts that are encoded at once.
+ENCODE_BYTES = 1 << 20
 # Texts that Spark and Python hand each other at once.
-BATCH_ROWS = 1000
+BATCH_ROWS = 300
 # Tokens turned into arrays at once; pairs of ids sent to the executors at once.
 PIECE_TOKENS = 1 << 18
 PAIRS = 4_000_000
@@ -272,7 +274,7 @@ def align_tokens(scratch: Scratch, documents: DataFrame, paths: tuple[str, str],
     columns are ignored. The result is a table of ``scratch``; ``token_groups`` cuts it into groups.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "data"):
+        for piece in pieces(batches, "data", ENCODE_BYTES):
             a, a_begins, b, b_begins, _ = pair_encoder(*paths)(*text_buffer(piece.column("data")))
             yield pa.RecordBatch.from_arrays(
                 [piece.column("text"), piece.column("id"), pa.ListArray.from_arrays(pa.array(a_begins.astype(np.int32)), pa.array(a)),
