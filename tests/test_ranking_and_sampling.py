@@ -10,7 +10,9 @@ import pytest
 from fraudframe.functions.columns import digamma_value
 from fraudframe.operators import models
 from fraudframe.operators import selection as sel
-from fraudframe.operators.sampling import nearest_neighbours, smote_nc, stratified_split
+from fraudframe.operators import neighbours
+from fraudframe.operators.neighbours import Region, nearest_neighbours
+from fraudframe.operators.sampling import smote_nc, stratified_split
 
 
 def _labelled_frame(spark, n=400, seed=7):
@@ -151,11 +153,14 @@ def _brute_knn(x, cats, penalty, k):
     return d
 
 
-def test_nearest_neighbours_are_exact(spark):
+@pytest.mark.parametrize("n,region_rows", [(120, 20_000), (700, 60)])
+def test_nearest_neighbours_are_exact(spark, monkeypatch, n, region_rows):
+    monkeypatch.setattr(neighbours, "REGION_ROWS", region_rows)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(11)
-    n = 120
     x = np.column_stack([rng.normal(0, 1, n), rng.exponential(50, n), rng.normal(0, 5, n)])
     cats = rng.integers(0, 3, (n, 2))
+    x[:n // 3], cats[:n // 3] = x[0], cats[0]
     rows = [(f"r{i:03d}", *map(float, x[i]), *map(int, cats[i])) for i in range(n)]
     df = spark.createDataFrame(rows, "key string, x0 double, x1 double, x2 double, "
                                      "c0 bigint, c1 bigint")
@@ -172,6 +177,17 @@ def test_nearest_neighbours_are_exact(spark):
     assert have == want
 
 
+def test_compared_pairs_grow_in_line_with_rows():
+    """Amounts as skewed as payments, and 28 narrow columns beside them."""
+    rng, compared = np.random.default_rng(4), []
+    for n in (4000, 16_000):
+        x = np.column_stack([rng.normal(0, 1, (n, 28)), rng.lognormal(3, 1.5, n), rng.normal(600, 90, n), rng.uniform(0, 2000, n)])
+        region = Region(x, np.zeros((n, 0)), 1.0)
+        region.nearest(x, np.zeros((n, 0)), 4, np.full(n, np.inf))
+        compared.append(region.compared / n ** 2)
+    assert compared[1] < compared[0] / 2.5
+
+
 def test_smote_levels_classes_and_keeps_originals(spark):
     rng = np.random.default_rng(2)
     rows = []
@@ -194,6 +210,19 @@ def test_smote_levels_classes_and_keeps_originals(spark):
     synth = [r for r in res if r["is_synthetic"]]
     assert len(synth) == 160
     assert all(xs.min() - 1e-9 <= r["x"] <= xs.max() + 1e-9 for r in synth)
+    # Every synthetic row lies between a row and one of its neighbours and has their commonest category.
+    points, cats = np.array([r[2:4] for r in minority]), np.array([[r[4]] for r in minority])
+    stds = sorted(points.std(axis=0))
+    near = np.argsort(_brute_knn(points, cats, (sum(stds) / 2) ** 2, 3), axis=1)[:, :3]
+    for r in synth:
+        at, fits = np.array([r["x"], r["z"]]), False
+        for i, others in enumerate(near):
+            commonest = min({int(c) for c in cats[others, 0]}, key=lambda c: (-(cats[others, 0] == c).sum(), c))
+            for j in others:
+                way = points[j] - points[i]
+                part = (at - points[i]) @ way / (way @ way)
+                fits |= bool(-1e-9 <= part <= 1 + 1e-9 and np.allclose(points[i] + part * way, at) and r["c"] == commonest)
+        assert fits
     again = {r["row_id"]: r["x"] for r in smote_nc(df.repartition(5), "Class", "row_id", ["x", "z"],
                                                    ["c"], k=3, seed=42).collect()}
     assert again == {r["row_id"]: r["x"] for r in res}
