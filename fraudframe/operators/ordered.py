@@ -7,15 +7,18 @@ running sum inside each bucket with a window, and adds the total of all earlier
 buckets, computed on the tiny per-bucket table. Every bucket is an independent
 task, so the work spreads over the cluster however large a group grows.
 
-``exact_quantiles`` builds on it: values are first collapsed to
-(value, count) pairs, so a value repeated millions of times is one row, and the
-order statistics at ``p * (n - 1)`` are then located by rank ranges and
-interpolated linearly.
+``exact_quantiles`` sorts hardly anything. Approximate percentiles give every wanted
+rank a narrow range of values that surely holds it. Ranges that still hold many values
+are narrowed again the same way. Only the values inside the last range are ordered, and
+the rows below it are counted.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +29,10 @@ DEFAULT_BUCKETS = 32
 # Rank accuracy of the bucket cut points; only bucket balance depends on it.
 CUT_ACCURACY = 100
 
+# Steps of the percentiles that narrow a wanted rank, and the most values sorted for one.
+GRID = 500
+SORTED_VALUES = 200_000
+
 
 def _bucket_cuts(df: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
@@ -85,9 +92,45 @@ def running_totals(df: DataFrame, by: Sequence[str], value: str, order: Sequence
             .drop("__w", "__local", "__offset", "__bucket"))
 
 
+def rank_ranges(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float]) -> list[dict]:
+    """For each group and probability: the ranks at ``p * (n - 1)`` and values that enclose them.
+
+    At most about ``SORTED_VALUES`` different values lie between ``low`` and ``high``. Groups
+    must be few, such as columns and classes, as this list is held by the driver.
+    """
+    v, found = F.col(value), []
+    for row in df.groupBy(*by).agg(F.count(v).alias("n"), F.min(v).alias("low"), F.max(v).alias("high")).where("n > 0").collect():
+        for number, p in enumerate(probs):
+            at = (row["n"] - 1) * float(p)
+            found.append({**{c: row[c] for c in by}, "q": number, "part": at - math.floor(at), "first": math.floor(at),
+                          "second": math.ceil(at), "low": row["low"], "high": row["high"], "between": row["n"]})
+    inside = F.when((v >= F.col("low")) & (v <= F.col("high")), v)
+    while wide := [r for r in found if r["between"] > SORTED_VALUES and r["low"] < r["high"]]:
+        rows = _with_ranges(df, by, wide).groupBy(*[f"__{c}" for c in by], "q").agg(
+            F.count_if(v < F.col("low")).alias("below"), F.count(inside).alias("n"),
+            F.percentile_approx(inside, [i / GRID for i in range(1, GRID)], 10 * GRID).alias("cuts")).collect()
+        steps = {(*[row[f"__{c}"] for c in by], row["q"]): row for row in rows}
+        for r in wide:
+            row = steps[(*[r[c] for c in by], r["q"])]
+            # Percentiles are off by a tenth of a step at most, so one step more on each side is enough.
+            cuts, n = [r["low"], *row["cuts"], r["high"]], row["n"]
+            first = max(0, (r["first"] - row["below"]) * GRID // n - 1)
+            last = min(GRID, -(-(r["second"] - row["below"] + 1) * GRID // n) + 1)
+            r["low"], r["high"], r["between"] = cuts[first], cuts[last], (last - first) * n / GRID
+    return found
+
+
+def _with_ranges(df: DataFrame, by: Sequence[str], ranges: list[dict]) -> DataFrame:
+    """Each row with every range of its group, whose name columns begin with two underscores."""
+    kinds = ", ".join([f"`__{c}` {df.schema[c].dataType.simpleString()}" for c in by]
+                      + ["q int, part double, first long, second long, low double, high double"])
+    rows = [(*[r[c] for c in by], *[r[c] for c in ("q", "part", "first", "second", "low", "high")]) for r in ranges]
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by))
+    return df.join(F.broadcast(df.sparkSession.createDataFrame(rows, kinds)), same)
+
+
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
-                    probs: Sequence[float], names: Sequence[str] | None = None,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    probs: Sequence[float], names: Sequence[str] | None = None) -> DataFrame:
     """Linear-interpolation quantiles of the non-NULL ``value`` per group.
 
     The quantile for ``p`` sits at position ``p * (n - 1)`` of the sorted values,
@@ -96,40 +139,22 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
     """
     by = list(by)
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*by, value).agg(F.count(F.lit(1)).alias("__n")))
-    ranked = running_totals(counts, by, value, [value], "__n", "__first", buckets)
-    sizes = ranked.groupBy(*by).agg(F.sum("__n").alias("__size"))
-    targets = None
-    for p, name in zip(probs, names):
-        pos = (F.col("__size") - 1) * F.lit(float(p))
-        t = sizes.select(*by, F.lit(name).alias("__q"), pos.alias("__pos"))
-        targets = t if targets is None else targets.unionByName(t)
-    targets = (targets.withColumn("__lo", F.floor("__pos"))
-               .withColumn("__hi", F.ceil("__pos")))
-    ends = targets.select(*[F.col(c).alias(f"__e_{c}") for c in by], "__q", "__pos",
-                          F.explode(F.array(
-                              F.struct(F.lit("lo").alias("end"), F.col("__lo").alias("rank")),
-                              F.struct(F.lit("hi").alias("end"), F.col("__hi").alias("rank")),
-                          )).alias("__e"))
-    ends = ends.select(*[f"__e_{c}" for c in by], "__q", "__pos",
-                       F.col("__e.end").alias("__end"), F.col("__e.rank").alias("__rank"))
-    ends = ends.toDF(*ends.columns)
-    cond = F.lit(True)
-    for c in by:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"__e_{c}"))
-    cond = cond & (F.col("__first") <= F.col("__rank")) & (
-        F.col("__rank") < F.col("__first") + F.col("__n"))
-    hit = ranked.join(F.broadcast(ends), cond, "inner").select(
-        *by, "__q", "__pos", F.col("__end").alias("end"),
-        F.col(value).cast("double").alias("__v"))
-    per_q = hit.groupBy(*by, "__q", "__pos").agg(
-        F.max(F.when(F.col("end") == "lo", F.col("__v"))).alias("__vlo"),
-        F.max(F.when(F.col("end") == "hi", F.col("__v"))).alias("__vhi"))
-    frac = F.col("__pos") - F.floor("__pos")
-    per_q = per_q.withColumn("__qv", F.col("__vlo") + frac * (F.col("__vhi") - F.col("__vlo")))
-    return per_q.groupBy(*by).agg(
-        *[F.max(F.when(F.col("__q") == n, F.col("__qv"))).alias(n) for n in names])
+    values = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
+    ranges = rank_ranges(values, by, "__v", probs)
+    keys = [F.col(f"__{c}").alias(c) for c in by]
+    # Rows below a range are one value, NULL, which comes first.
+    near = (_with_ranges(values, by, ranges).where(F.col("__v") <= F.col("high"))
+            .groupBy(*keys, "q", "part", "first", "second", F.when(F.col("__v") >= F.col("low"), F.col("__v")).alias("v"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    upto = F.sum("n").over(Window.partitionBy(*by, "q").orderBy("v"))
+    near = near.withColumn("upto", upto)
+
+    def at(rank: str) -> F.Column:
+        return F.max(F.when((F.col("upto") > F.col(rank)) & (F.col("upto") - F.col("n") <= F.col(rank)), F.col("v")))
+
+    found = near.groupBy(*by, "q", "part").agg(at("first").alias("a"), at("second").alias("b"))
+    exact = F.col("a") + F.col("part") * (F.col("b") - F.col("a"))
+    return found.groupBy(*by).agg(*[F.max(F.when(F.col("q") == i, exact)).alias(n) for i, n in enumerate(names)])
 
 
 def count_points_below(points: DataFrame, probes: DataFrame, by: Sequence[str], value: str,

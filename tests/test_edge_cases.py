@@ -6,11 +6,12 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
 
 from fraudframe.functions.columns import strict_iso_date
 from fraudframe.operators import features as feat
-from fraudframe.operators import metrics
+from fraudframe.operators import metrics, ordered
 from fraudframe.operators import profiling as prof
 from fraudframe.operators.cleaning import (
     deduplicate, exclude_key_pairs, fill_constant, impute_mean,
@@ -124,12 +125,12 @@ def test_quartiles_interpolate_linearly(spark):
     assert (q["q1"], q["q2"], q["q3"]) == (1.75, 3.0, 5.5)
 
 
-def test_quantiles_with_heavy_repeats_and_many_buckets(spark):
+def test_quantiles_with_heavy_repeats(spark):
     import numpy as np
 
     vals = [0.0] * 500 + list(np.linspace(-3, 7, 301))
     df = spark.createDataFrame([("a", float(v)) for v in vals], "g string, v double")
-    q = exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["a", "b", "c"], buckets=7).first()
+    q = exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["a", "b", "c"]).first()
     want = np.quantile(np.array(vals), [0.1, 0.5, 0.9])
     assert np.allclose([q["a"], q["b"], q["c"]], want)
 
@@ -312,3 +313,21 @@ def test_projection_helpers(spark):
     assert project_range(df, "V1", "Class").columns == ["V1", "V2", "Class"]
     assert drop_columns(df, ["s", "missing"]).columns == ["id", "V1", "V2", "Class"]
     assert feature_label_frame(df, "id", "Class").columns == ["id", "V1", "V2", "s", "Class"]
+
+
+def test_quantiles_sort_few_values_however_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "GRID", 20)
+    monkeypatch.setattr(ordered, "SORTED_VALUES", 300)
+    rng, probs = np.random.default_rng(9), [0.0, 0.25, 0.5, 0.99, 1.0]
+    for n in (3_000, 30_000):
+        groups = {"skewed": rng.lognormal(0, 3, n), "hot": np.where(rng.random(n) < 0.4, 7.0, rng.normal(7, 1, n)),
+                  "same": np.full(n, -2.5), None: rng.integers(0, 50, n).astype(float), "few": rng.normal(0, 1, 5)}
+        rows = [(g, float(x)) for g, values in groups.items() for x in values] + [("hot", None), ("empty", None)]
+        df = spark.createDataFrame(rows, "g string, x double").persist()
+        got = {r["g"]: tuple(r)[1:] for r in ordered.exact_quantiles(df, ["g"], "x", probs).collect()}
+        assert got.keys() == groups.keys()
+        for g, values in groups.items():
+            assert np.allclose(got[g], np.quantile(values, probs), rtol=1e-12), g
+        for r in ordered.rank_ranges(df, ["g"], "x", probs):
+            values = groups[r["g"]]
+            assert len(np.unique(values[(values >= r["low"]) & (values <= r["high"])])) <= 450
