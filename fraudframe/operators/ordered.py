@@ -23,35 +23,46 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per group used to spread ordered computations. Each bucket is one
-# window task, so a group of any size is cut into this many independent sorts.
-DEFAULT_BUCKETS = 32
-# Rank accuracy of the bucket cut points; only bucket balance depends on it.
-CUT_ACCURACY = 100
+# Rows of a bucket on average. Each bucket is one window task, so groups of any size are
+# cut into independent sorts of about this size.
+BUCKET_ROWS = 250_000
+# Up to this many buckets are told apart by generated code.
+COMPARED_BUCKETS = 64
 
 # Steps of the percentiles that narrow a wanted rank, and the most values sorted for one.
 GRID = 500
 SORTED_VALUES = 200_000
 
 
-def _bucket_cuts(df: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:
-    probs = [i / buckets for i in range(1, buckets)]
-    return df.groupBy(*by).agg(
-        F.percentile_approx(F.col(value), probs, CUT_ACCURACY).alias("__cuts"))
+def buckets_for(df: DataFrame, by: Sequence[str]) -> int:
+    """Buckets that leave about ``BUCKET_ROWS`` rows in each one of the largest group."""
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n")) if by else df.agg(F.count(F.lit(1)).alias("n"))
+    return max(1, -(-(sizes.agg(F.max("n")).first()[0] or 0) // BUCKET_ROWS))
 
 
-def assign_buckets(df: DataFrame, by: Sequence[str], value: str,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def _bucketed(df: DataFrame, points: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:
+    """Add ``__bucket``, cut at percentiles of ``points``; only their balance is approximate."""
+    if buckets == 1:
+        return df.withColumn("__bucket", F.lit(0))
+    cuts = points.groupBy(*by).agg(F.percentile_approx(
+        F.col(value), [i / buckets for i in range(1, buckets)], 10 * buckets).alias("__cuts"))
+    joined = df.join(F.broadcast(cuts), by, "left")
+    if buckets <= COMPARED_BUCKETS:
+        bucket = _count_below(F.col("__cuts"), F.col(value), 0, buckets - 1)
+    else:
+        steps = F.array(*[F.lit(1 << k) for k in range((buckets - 1).bit_length() - 1, -1, -1)])
+        bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+            F.try_element_at("__cuts", at + step) < F.col(value), at + step).otherwise(at))
+    return joined.withColumn("__bucket", F.coalesce(bucket, F.lit(0))).drop("__cuts")
+
+
+def assign_buckets(df: DataFrame, by: Sequence[str], value: str, buckets: int | None = None) -> DataFrame:
     """Add ``__bucket``: the value-range bucket of each row within its group.
 
     Equal values always share a bucket, so ties never straddle a boundary.
     The cut table holds ``groups * buckets`` numbers and is broadcast.
     """
-    by = list(by)
-    cuts = _bucket_cuts(df, by, value, buckets)
-    joined = df.join(F.broadcast(cuts), by, "left")
-    bucket = _count_below(F.col("__cuts"), F.col(value), 0, buckets - 1)
-    return joined.withColumn("__bucket", F.coalesce(bucket, F.lit(0))).drop("__cuts")
+    return _bucketed(df, df, list(by), value, buckets or buckets_for(df, by))
 
 
 def _count_below(cuts, v, lo: int, hi: int):
@@ -70,7 +81,7 @@ def _count_below(cuts, v, lo: int, hi: int):
 
 def running_totals(df: DataFrame, by: Sequence[str], value: str, order: Sequence[str],
                    weight: str | None = None, out: str = "cum_before",
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over rows strictly earlier in the group.
 
     Rows are ordered by ``order`` (whose first column must be the numeric
@@ -159,7 +170,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
 
 def count_points_below(points: DataFrame, probes: DataFrame, by: Sequence[str], value: str,
                        strict: str, keys: Sequence[str], out: str = "below",
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """For each probe, the points of its group below its value.
 
     ``points`` and ``probes`` share the ``by`` columns and ``value``; a probe
@@ -174,12 +185,10 @@ def count_points_below(points: DataFrame, probes: DataFrame, by: Sequence[str],
     import pandas as pd
 
     by = list(by)
-    cuts = _bucket_cuts(points, by, value, buckets)
+    buckets = buckets or buckets_for(points, by)
 
     def bucketed(df):
-        joined = df.join(F.broadcast(cuts), by, "left")
-        bucket = _count_below(F.col("__cuts"), F.col(value), 0, buckets - 1)
-        return joined.withColumn("__bucket", F.coalesce(bucket, F.lit(0))).drop("__cuts")
+        return _bucketed(df, points, by, value, buckets)
 
     keys = list(keys)
     key_fields = probes.select(*keys).schema.fields

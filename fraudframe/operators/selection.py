@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudframe.functions.columns import digamma, digamma_value, seeded_unit_hash
-from fraudframe.operators.ordered import DEFAULT_BUCKETS, assign_buckets, count_points_below
+from fraudframe.operators.ordered import assign_buckets, buckets_for, count_points_below
 from fraudframe.operators.profiling import long_values
 
 # ----------------------------------------------------------------------------
@@ -67,7 +67,7 @@ def tie_broken_values(long: DataFrame, seed: int = 123, scale: float = 1e-10) ->
 
 
 def knn_radius(df: DataFrame, by: Sequence[str], value: str, k: int,
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Add ``r``: the distance from each row's value to its k-th nearest other row
     of the same group, for one-dimensional, distinct values.
 
@@ -137,7 +137,8 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "Cla
     sizes = long.groupBy("column_name", "y").agg(F.count(F.lit(1)).alias("n_c"))
     long = (long.join(F.broadcast(sizes.where(F.col("n_c") > 1)), ["column_name", "y"])
             .withColumn("k", F.least(F.lit(k), F.col("n_c") - 1)))
-    radius = knn_radius(long, ["column_name", "y"], "x", k).persist()
+    buckets = buckets_for(long, ["column_name"])
+    radius = knn_radius(long, ["column_name", "y"], "x", k, buckets).persist()
 
     # m = #(x_j < x + r) - #(x_j <= x - r), over every kept row of any class.
     # A value repeated millions of times exhausts the noise: copies that stay equal
@@ -150,7 +151,7 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "Cla
         radius.select("column_name", "y", "x", (F.col("x") - F.col("r")).alias("v"),
                       F.lit(False).alias("upper"), (~apart).alias("strict")))
     counted = count_points_below(points, probes, ["column_name"], "v", "strict",
-                                 ["y", "x", "upper"], "below")
+                                 ["y", "x", "upper"], "below", buckets)
     within = (F.max(F.when(F.col("upper"), F.col("below")))
               - F.max(F.when(~F.col("upper"), F.col("below"))))
     probe_counts = counted.groupBy("column_name", "y", "x").agg(

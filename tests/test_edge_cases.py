@@ -8,6 +8,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fraudframe.functions.columns import strict_iso_date
 from fraudframe.operators import features as feat
@@ -135,7 +136,20 @@ def test_quantiles_with_heavy_repeats(spark):
     assert np.allclose([q["a"], q["b"], q["c"]], want)
 
 
-def test_running_totals_equal_a_plain_cumulative_sum(spark):
+def test_buckets_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BUCKET_ROWS", 300)
+    for n in (3_000, 30_000):
+        values = np.random.default_rng(3).lognormal(0, 2, n)
+        df = spark.createDataFrame([("g", float(v)) for v in values] + [("h", 1.0)], "g string, v double")
+        bucketed = ordered.assign_buckets(df, ["g"], "v").groupBy("g", "__bucket").agg(F.count("v").alias("n"), F.min("v"), F.max("v"))
+        rows = sorted(tuple(r)[1:] for r in bucketed.collect() if r["g"] == "g")
+        assert len(rows) == n // 300 + (n % 300 > 0) and max(r[1] for r in rows) <= 450
+        assert all(a[3] < b[2] for a, b in zip(rows, rows[1:]))
+
+
+@pytest.mark.parametrize("bucket_rows", [250_000, 3])
+def test_running_totals_equal_a_plain_cumulative_sum(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(ordered, "BUCKET_ROWS", bucket_rows)
     import numpy as np
 
     rng = np.random.default_rng(5)
@@ -143,7 +157,7 @@ def test_running_totals_equal_a_plain_cumulative_sum(spark):
     df = spark.createDataFrame([(int(i % 3), float(v), int(i)) for i, v in enumerate(vals)],
                                "g int, v double, id int")
     got = {(r["g"], r["id"]): r["c"] for r in
-           running_totals(df, ["g"], "v", ["v", "id"], None, "c", buckets=6).collect()}
+           running_totals(df, ["g"], "v", ["v", "id"], None, "c").collect()}
     for g in range(3):
         ids = [i for i in range(400) if i % 3 == g]
         order = sorted(ids, key=lambda i: (vals[i], i))

@@ -10,7 +10,7 @@ import pytest
 from fraudframe.functions.columns import digamma_value
 from fraudframe.operators import models
 from fraudframe.operators import selection as sel
-from fraudframe.operators import neighbours
+from fraudframe.operators import neighbours, ordered
 from fraudframe.operators.neighbours import Region, nearest_neighbours
 from fraudframe.operators.sampling import smote_nc, stratified_split
 
@@ -52,7 +52,9 @@ def _present(df, name):
     return np.array([v for v, _ in rows]), np.array([t for _, t in rows])
 
 
-def test_mutual_information_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket_rows", [250_000, 60, 5])
+def test_mutual_information_matches_brute_force(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(ordered, "BUCKET_ROWS", bucket_rows)
     df, *_ = _labelled_frame(spark)
     got = {r["column_name"]: r for r in sel.mutual_information(df, ["a", "b", "c"]).collect()}
     assert got["a"]["rows"] == 400 and got["b"]["rows"] == 401 and got["a"]["rank"] == 1
