@@ -101,6 +101,29 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
                                        "s.column_name", "s.null_count")
 
 
+def column_totals(df: DataFrame) -> DataFrame:
+    """Rows, non-NULL and distinct values of every column, and the sum of their sizes.
+
+    The size of a number is its absolute value, that of a text its number of characters; the
+    sum is NULL without values. It shows whether a copy of a table lost or changed anything.
+    """
+    texts, sizes = [], []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        number = isinstance(field.dataType, T.NumericType)
+        exact = c + F.lit(0.0) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else c
+        texts.append(exact.cast("string"))
+        sizes.append((F.abs(c) if number else F.length(c.cast("string"))).cast("double"))
+    cells = F.array(*[F.struct(F.lit(name).alias("column_name"), text.alias("value"), size.alias("size"))
+                      for name, text, size in zip(df.columns, texts, sizes)])
+    values = (df.select(F.inline(cells)).groupBy("column_name", "value")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")))
+    there = F.col("value").isNotNull()
+    return values.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(there, F.col("n"))), F.lit(0)).alias("non_null"),
+        F.count("value").alias("distinct_non_null"), F.sum("size").alias("total"))
+
+
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
     """Row and column counts."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -17,12 +17,15 @@ from fraudframe.operators.cleaning import deduplicate, impute_mean
 from fraudframe.operators.joins import DEFAULT_BROADCAST_ROWS, join_small, join_with_suffixes
 from fraudframe.plans.preparation import integrated_six, prepared_transactions
 from fraudframe.plans.preparation import INTEGRATED_SIX_SELECT_SQL, PREPARED_SELECT_SQL
+from fraudframe.sources.exports import load_csv
 from fraudframe.sources.ingest import INGESTED_VIEWS_SQL, load_tables, read_table
 from fraudframe.sources.tables import (
     NUMERIC_FEATURES, RAW_TABLES, SCHEMAS, SOURCE_TABLES, TABLE_KEYS,
 )
 
 TRANSACTION_NUMERIC = NUMERIC_FEATURES + ["Class"]
+# Tables that are delivered as CSV exports.
+EXPORTED_TABLES = ["transactions", "creditcard", "locations", "customers"]
 CREDITCARD_COLUMNS = ["Time"] + NUMERIC_FEATURES + ["Class"]
 
 
@@ -30,6 +33,12 @@ def _union(parts) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def csv_export_profile(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Load the CSV exports ``<exports_dir>/<table>.csv`` and total every column of what was loaded."""
+    return _union(prof.column_totals(load_csv(spark, f"{exports_dir.rstrip('/')}/{name}.csv", SCHEMAS[name]))
+                  .select(F.lit(name).alias("table_name"), "*") for name in EXPORTED_TABLES)
+
+
 def schema_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position, name, type and non-NULL count of every column of every table."""
     t = load_tables(spark, tables_dir, RAW_TABLES)

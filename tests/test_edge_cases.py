@@ -9,6 +9,7 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudframe.functions.columns import strict_iso_date
 from fraudframe.operators import features as feat
@@ -22,6 +23,7 @@ from fraudframe.operators.ordered import exact_quantiles, running_totals
 from fraudframe.operators.sampling import smote_nc
 from fraudframe.operators.profiling import target_correlation
 from fraudframe.operators.sampling import row_key
+from fraudframe.sources.exports import load_csv
 from fraudframe.sources.ingest import SchemaMismatch, csv_scan, normalize, read_raw
 from fraudframe.sources.tables import CUSTOMERS
 
@@ -345,3 +347,20 @@ def test_quantiles_sort_few_values_however_many_rows(spark, monkeypatch):
         for r in ordered.rank_ranges(df, ["g"], "x", probs):
             values = groups[r["g"]]
             assert len(np.unique(values[(values >= r["low"]) & (values <= r["high"])])) <= 450
+
+
+def test_csv_types_come_from_all_values(spark, tmp_path):
+    path = str(tmp_path / "export.csv")
+    with open(path, "w") as file:
+        file.write('id,zip,age,price,big,empty,note\n1,01234,30.0,2.50,9223372036854775807,NA,"a ""b"", c\nd"\n'
+                   '2,99999,,3,5,, x \n-3,10000,41.0,1e-7,7,NaN,1\n')
+    df = load_csv(spark, path)
+    assert dict(df.dtypes) == {"id": "bigint", "zip": "string", "age": "bigint", "price": "double", "big": "bigint",
+                               "empty": "string", "note": "string"}
+    assert [tuple(r) for r in df.collect()] == [
+        (1, "01234", 30, 2.5, 9223372036854775807, None, 'a "b", c\nd'), (2, "99999", None, 3.0, 5, None, " x "),
+        (-3, "10000", 41, 1e-7, 7, None, "1")]
+    kinds = dict(df.dtypes) | {"id": "double"}
+    assert load_csv(spark, path, T.StructType.fromDDL(", ".join(f"{c} {k}" for c, k in kinds.items()))).first().id == 1.0
+    with pytest.raises(SchemaMismatch):
+        load_csv(spark, path, T.StructType.fromDDL(", ".join(f"{c} {k}" for c, k in (kinds | {"zip": "bigint"}).items())))
