@@ -11,6 +11,7 @@ that one alone and checks it. Ordinary zstandard tools decompress a file to its
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudframe.llm.wordarrays import pieces, text_buffer
-from fraudframe.session import Scratch
+from fraudframe.session import Scratch, arrow_batches
 from fraudframe.sources.ingest import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -34,12 +35,22 @@ END_ID = 0
 
 # A frame is closed once it holds this many ids; a longer document has a frame of its own.
 FRAME_IDS = 1 << 16
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 2 << 20
 
-# Words whose ids are remembered (about 250 bytes each), and words encoded in one call.
-KNOWN_WORDS = 400_000
+# Bytes of words and ids that are remembered, what a word takes besides, and words encoded in one call.
+KNOWN_BYTES = 48 << 20
+WORD_BYTES = 200
 LINES = 2000
 
+# Texts that Spark hands to Python at once.
+BATCH_ROWS = 300
+
+# Words of these characters are split as the tokenizer splits them, and each piece is encoded
+# by its model alone. That is much faster than a call of the whole tokenizer.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_SIMPLE = re.compile(f" ?[!-;=-~{_LETTERS}]+")
+_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^ 0-9{_LETTERS}]+")
+
 # Numbers that mark skippable frames and the seek table in the zstandard formats.
 _INDEX_MAGIC = 0x184D2A50
 _TABLE_MAGIC = 0x184D2A5E
@@ -75,9 +86,9 @@ def word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Token ids of Arrow text columns; a word that was met before is not encoded again.
 
-    New words are encoded together, one to a line, since a call for each costs far more
-    than its tokens. A word that holds a line feed, or white space at a border, is encoded
-    on its own.
+    New words of common characters are encoded piece by piece. Others are encoded together,
+    one to a line, since a call for each costs far more than its tokens. A word that holds a
+    line feed, or white space at a border, is encoded on its own.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -86,29 +97,55 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.known: dict[str, bytes] = {}
+        self.held = 0
         self.line_feed = self._ids("\n")[0]
+        # The byte-level spelling of the characters of simple words: bytes up to U+00FF that are
+        # not printable are written from U+0100 on.
+        other = [b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or 174 <= b)]
+        spelt = [chr(256 + other.index(b)) if b in other else chr(b) for b in range(256)]
+        self.spelling = {c: "".join(spelt[b] for b in chr(c).encode()) for c in range(32, 256)}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _simple(self, word: str) -> bytes:
+        pieces = _PIECES.findall(word)
+        if len(pieces) == 1:
+            return np.array([t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))], "<u4").tobytes()
+        found = []
+        for piece in pieces:
+            if piece not in self.known:
+                self._remember(piece, self._simple(piece))
+            found.append(self.known[piece])
+        return b"".join(found)
+
+    def _remember(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += len(word) + len(ids) + WORD_BYTES
+
     def learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
+        """Make sure that all these words are known; others may be forgotten."""
+        if self.held > KNOWN_BYTES:
+            self.known, self.held = {}, 0
         plain, odd = [], []
-        for word in new:
+        for word in words:
+            if word in self.known:
+                continue
+            if _SIMPLE.fullmatch(word):
+                self._remember(word, self._simple(word))
+                continue
             body = word[1:] if word[0] == " " else word
             alone = not body or "\n" in word or body[0].isspace() or body[-1].isspace()
             (odd if alone else plain).append(word)
         for word, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self._remember(word, np.array(found.ids, "<u4").tobytes())
         for k in range(0, len(plain), LINES):
             lines = plain[k:k + LINES]
             ids = self._ids("\n".join(lines))
             borders = np.append(np.flatnonzero(ids == self.line_feed), len(ids))
             raw, start = ids.tobytes(), 0
             for word, end in zip(lines, borders.tolist(), strict=True):
-                self.known[word] = raw[4 * start:4 * end]
+                self._remember(word, raw[4 * start:4 * end])
                 start = end + 1
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -253,6 +290,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, id
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """(part, id, first, ids) of every document in the files that ``write_token_files`` listed."""
+    return files.select("file", "part").mapInArrow(_reader(folder), "part int, id long, first long, ids array<int>")
+
+
+def _reader(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = fs.FileSystem.from_uri(folder)[0] if "://" in folder or folder.startswith("file:") else fs.LocalFileSystem()
         for batch in batches:
@@ -270,7 +311,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                              pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(tokens).view("<i4")))],
                             ["part", "id", "first", "ids"])
 
-    return files.select("file", "part").mapInArrow(read, "part int, id long, first long, ids array<int>")
+    return read
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,13 +331,14 @@ def token_file_digest(documents: DataFrame, tokenizer_path: str, folder: str | N
     files stay in ``folder``; without one they are deleted once they have been read.
     """
     spark = documents.sparkSession
-    with Scratch(spark, "token-files") as scratch:
+    with Scratch(spark, "token-files") as scratch, arrow_batches(spark, BATCH_ROWS):
         folder = folder or f"{scratch.path}/files"
         files = scratch.save(write_token_files(documents, folder, tokenizer_path), "list")
         before = files.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("before"))
         # A number keeps adaptive execution from reading all the files in one task.
-        found = read_token_files(files.repartition(max(1, files.count()), "part"), folder).mapInArrow(
-            _checksums, "part int, id long, first long, n_tokens long, ids_crc32 long")
+        read = _reader(folder)
+        found = files.select("file", "part").repartition(max(1, files.count()), "part").mapInArrow(
+            lambda batches: _checksums(read(batches)), "part int, id long, first long, n_tokens long, ids_crc32 long")
         return (found.join(before, "part")
                 .select(F.col("id").alias("doc_id"), (F.col("before") + F.col("first")).alias("start"),
                         "n_tokens", "ids_crc32").checkpoint())

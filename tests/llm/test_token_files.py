@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from fraudframe.llm.token_files import TOKENIZER_FILE, TokenFile, document_token_files, token_file_digest, write_file
+from fraudframe.llm import token_files
+from fraudframe.llm.token_files import TOKENIZER_FILE, TokenFile, WordEncoder, document_token_files, token_file_digest, write_file
 
 
 def tokenizer_path() -> str:
@@ -35,6 +38,19 @@ def test_odd_texts(spark):
     assert sorted(map(tuple, token_file_digest(df, tokenizer_path()).collect()), key=lambda r: r[1]) == expected(rows)
 
 
+def test_words_equal_whole_texts(monkeypatch):
+    """Words of all kinds of characters, with few of them remembered."""
+    monkeypatch.setattr(token_files, "KNOWN_BYTES", 3000)
+    rng, tokenizer = random.Random(8), Tokenizer.from_file(tokenizer_path())
+    parts = [*"aeinrstLT'.,-_~<>|/(\"0123", " ", " ", " ", "\n", "é", "Ü", "ß", "ÿ", "×", "÷", "µ", "ª", "²", "\u00a0", "\u00ad", "日", "ğ",
+             "'s", "'re", "'ll", "'T", "<|endoftext|>", "the", "ing"]
+    encode = WordEncoder(tokenizer_path())
+    for _ in range(60):
+        texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(60))) for _ in range(50)]
+        ids, begins = encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_empty_table(spark):
     assert token_file_digest(spark.createDataFrame([], "doc_id long, text string"), tokenizer_path()).collect() == []
 
