@@ -8,8 +8,8 @@ aggregation combines map-side and the join back is a broadcast once the
 per-key table's measured size is small. Rows whose key is
 NULL find no group and get NULL.
 
-Encoders learn a bounded vocabulary (at most ``top`` values, or the distinct
-countries) and apply it with a broadcast join or an ``isin`` test.
+Rare-value buckets keep a few values and test them with ``isin``. Ordinal codes come from a
+vocabulary of any size, which is a table that rows are joined to.
 """
 
 from __future__ import annotations
@@ -117,6 +117,38 @@ def days_since_latest(df: DataFrame, date_text: str, out: str) -> DataFrame:
     return df.withColumn(out, days_between(day, F.lit(latest)))
 
 
+def activity_before(payments: DataFrame, key: str, time: str, amount: str, hours: int = 24) -> DataFrame:
+    """What each ``key`` did strictly before each of its moments, itself a moment of ``payments``.
+
+    Returns ``key``, ``micros`` (the moment), ``recent_count`` and ``recent_amount`` of payments
+    at most ``hours`` earlier, and ``last_micros``, the latest earlier moment of any age. Sums are
+    differences of running totals. These are taken within days and joined by the totals of
+    earlier days, so a task sorts a day of a key, never all of a busy one.
+    """
+    span, day = hours * 3_600_000_000, 86_400_000_000
+    moments = (payments.where(F.col(time).isNotNull())
+               .groupBy(key, F.unix_micros(time).alias("micros"))
+               .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.col(amount).cast("decimal(28,6)")), F.lit(0)).alias("sum")))
+    nothing = {"n": F.lit(0), "sum": F.lit(0), "paid": F.lit(None)}
+    points = moments.withColumns({"at": F.col("micros"), "paid": F.col("micros")})
+    points = points.unionByName(points.withColumns({"at": F.col("micros") - span, **nothing}))
+    points = points.withColumn("day", F.floor(F.col("at") / day))
+    earlier = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = points.groupBy(key, "day").agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"), F.max("paid").alias("paid")).select(
+        key, "day", F.sum("n").over(days).alias("n0"), F.sum("sum").over(days).alias("sum0"), F.max("paid").over(days).alias("paid0"))
+
+    def total(name: str) -> F.Column:
+        return F.coalesce(name, F.lit(0)) + F.coalesce(name + "0", F.lit(0))
+
+    here = points.select(key, "micros", "day", F.col("at").alias("point"), F.sum("n").over(earlier).alias("n"),
+                         F.sum("sum").over(earlier).alias("sum"), F.max("paid").over(earlier).alias("paid"))
+    now = F.when(F.col("point") == F.col("micros"), 1).otherwise(-1)
+    return here.join(before, [key, "day"]).groupBy(key, "micros").agg(
+        F.sum(now * total("n")).alias("recent_count"), F.sum(now * total("sum")).cast("double").alias("recent_amount"),
+        F.max(F.when(now == 1, F.coalesce("paid", "paid0"))).alias("last_micros"))
+
+
 def fit_top_values(df: DataFrame, cols: Sequence[str], top: int = 20) -> dict[str, list | None]:
     """For each column with more than ``top`` distinct non-NULL values, its ``top``
     most frequent values (ties by value); ``None`` for columns left as they are.
@@ -147,15 +179,21 @@ def apply_top_values(df: DataFrame, kept: Mapping[str, list | None],
     return df.withColumns(exprs) if exprs else df
 
 
-def fit_vocabulary(df: DataFrame, col: str) -> list[str]:
-    """Sorted distinct non-NULL values of a category (code point order)."""
-    return [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
-            .orderBy(col).collect()]
-
+def fit_vocabulary(df: DataFrame, col: str, code: str) -> DataFrame:
+    """Distinct non-NULL values of a category with their codes 0, 1, ... in code point order.
 
-def vocabulary_frame(spark, vocab: Sequence[str], col: str, code: str) -> DataFrame:
-    return spark.createDataFrame([(v, i) for i, v in enumerate(vocab)],
-                                 f"{col} string, {code} bigint")
+    The values are sorted in ranges by separate tasks; a range's codes start after the values
+    of all ranges before it. So a category may have any number of values.
+    """
+    distinct = df.select(F.col(col).cast("string").alias(col)).where(F.col(col).isNotNull()).distinct()
+    # Row numbers of the ranges, written down once so that the ranges cannot change.
+    ranged = (distinct.repartitionByRange(col).sortWithinPartitions(col)
+              .select(col, F.monotonically_increasing_id().alias("__at")).checkpoint())
+    ranged = ranged.select(col, F.shiftright("__at", 33).alias("__range"), F.col("__at").bitwiseAND((1 << 33) - 1).alias("__at"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    return ranged.join(F.broadcast(starts), "__range").select(col, (F.col("__start") + F.col("__at")).alias(code))
 
 
 def ordinal_codes(df: DataFrame, col: str, vocab: DataFrame, code: str,

@@ -307,24 +307,31 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 25) -> DataFrame:
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], by: str = "Class", k: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers and outlier count per (column, group)."""
-    long = long_values(df.where(F.col(by).isNotNull()), cols, ids=[by]).where(
-        F.col("value").isNotNull())
-    qs = exact_quantiles(long, ["column_name", by], "value", [0.25, 0.5, 0.75],
-                         ["q1", "median", "q3"])
+def _boxes(long: DataFrame, by: list[str], k: float) -> DataFrame:
+    """Quartiles, whiskers and outlier count of the non-NULL ``value`` of every group."""
+    long = long.where(F.col("value").isNotNull())
+    qs = exact_quantiles(long, by, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     fences = qs.withColumn("__lo", F.col("q1") - k * iqr).withColumn("__hi", F.col("q3") + k * iqr)
     v = F.col("value")
-    marked = long.join(F.broadcast(fences), ["column_name", by])
-    return marked.groupBy("column_name", by).agg(
-        F.first("q1").alias("q1"), F.first("median").alias("median"),
+    return long.join(F.broadcast(fences), by).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("count"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("__lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("__hi"), v)).alias("upper_whisker"),
-        F.count_if((v < F.col("__lo")) | (v > F.col("__hi"))).alias("outliers"),
-    ).select("column_name", F.col(by).alias(by), "q1", "median", "q3", "lower_whisker",
-             "upper_whisker", "outliers")
+        F.count_if((v < F.col("__lo")) | (v > F.col("__hi"))).alias("outliers"))
+
+
+def box_stats(df: DataFrame, cols: Sequence[str], by: str = "Class", k: float = 1.5) -> DataFrame:
+    """Quartiles, whiskers and outlier count per (column, group)."""
+    return _boxes(long_values(df.where(F.col(by).isNotNull()), cols, ids=[by]), ["column_name", by], k).drop("count")
+
+
+def overall_box_stats(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Count, quartiles, whiskers and outlier count per column over all rows, also of empty columns."""
+    boxes = _boxes(long_values(df, cols), ["column_name"], k)
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(boxes, "column_name", "left").na.fill(0, ["count", "outliers"])
 
 
 def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:

@@ -15,7 +15,7 @@ from fraudframe.operators import features as feat
 from fraudframe.operators.cleaning import deduplicate, fill_constant
 from fraudframe.operators.joins import join_detail
 from fraudframe.plans.preparation import PREPARED_SELECT_SQL, prepared_transactions
-from fraudframe.session import materialize
+from fraudframe.session import Scratch, materialize
 from fraudframe.sources.ingest import INGESTED_VIEWS_SQL, load_tables, read_table
 from fraudframe.sources.tables import NUMERIC_FEATURES
 
@@ -122,11 +122,32 @@ def bucket_rare(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFram
     return feat.apply_top_values(prepared, kept).select("transaction_id", *BUCKETED_CATEGORIES)
 
 
+def customer_behaviour_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prepared row with its customer's payments of the 24 hours before, the time since the
+    last one, and the numbers of addresses that its customer and its device ever used.
+
+    Only earlier payments count, so the features hold no knowledge of the future.
+    """
+    with Scratch(spark, "customer-behaviour") as scratch:
+        rows = scratch.save(prepared_transactions(spark, tables_dir).select(
+            "transaction_id", "customer_id", "device_id", "tx_time", "Amount", "Class", "ip_address"), "prepared")
+        payments = rows.select("customer_id", "transaction_id", "tx_time", "Amount").distinct()
+        recent = feat.activity_before(payments, "customer_id", "tx_time", "Amount")
+        out = rows.withColumn("micros", F.unix_micros("tx_time")).join(recent, ["customer_id", "micros"], "left")
+        for key, name in ("customer_id", "customer_ip_count"), ("device_id", "device_ip_count"):
+            used = rows.select(key, "ip_address").distinct().groupBy(key).agg(F.count("ip_address").alias(name))
+            out = out.join(used, key, "left")
+        return out.select(
+            "transaction_id", "customer_id", "device_id", "tx_time", "Amount", "Class",
+            F.col("recent_count").alias("previous_24h_count"), F.round("recent_amount", 2).alias("previous_24h_amount"),
+            ((F.col("micros") - F.col("last_micros")) / 1e6).alias("seconds_since_previous"),
+            "customer_ip_count", "device_ip_count").checkpoint()
+
+
 def ordinal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location countries coded by the sorted customer-country vocabulary."""
     t = load_tables(spark, tables_dir, ["customers", "locations"])
-    vocab = feat.vocabulary_frame(spark, feat.fit_vocabulary(t["customers"], "country"),
-                                  "country", "country_code")
+    vocab = feat.fit_vocabulary(t["customers"], "country", "country_code")
     return feat.ordinal_codes(t["locations"].select("transaction_id", "country"), "country",
                               vocab, "country_code")
 
@@ -249,3 +270,18 @@ d_{c} AS (SELECT count(DISTINCT {c}) > 20 AS big FROM prepared)""" for c in BUCK
         f"CASE WHEN (SELECT big FROM d_{c}) THEN CASE WHEN p.{c} IN (SELECT v FROM k_{c}) "
         f"THEN p.{c} ELSE 'Other' END ELSE p.{c} END AS {c}" for c in BUCKETED_CATEGORIES) + \
     " FROM prepared p"
+
+CUSTOMER_BEHAVIOUR_FEATURES_SQL = INGESTED_VIEWS_SQL + f""",
+p AS (SELECT * FROM ({PREPARED_SELECT_SQL}) q),
+pay AS (SELECT DISTINCT customer_id, transaction_id, tx_time, Amount FROM p WHERE tx_time IS NOT NULL),
+moments AS (SELECT DISTINCT customer_id, tx_time FROM pay),
+recent AS (
+  SELECT m.customer_id, m.tx_time, count(b.tx_time) FILTER (b.tx_time >= m.tx_time - INTERVAL 24 HOURS) AS n,
+         round(coalesce(sum(b.Amount) FILTER (b.tx_time >= m.tx_time - INTERVAL 24 HOURS), 0), 2) AS amount, max(b.tx_time) AS last
+  FROM moments m LEFT JOIN pay b ON b.customer_id = m.customer_id AND b.tx_time < m.tx_time GROUP BY ALL)
+SELECT p.transaction_id, p.customer_id, p.device_id, p.tx_time, p.Amount, p.Class, r.n AS previous_24h_count,
+       r.amount AS previous_24h_amount, (epoch_us(p.tx_time) - epoch_us(r.last)) / 1e6 AS seconds_since_previous,
+       c.n AS customer_ip_count, d.n AS device_ip_count
+FROM p LEFT JOIN recent r ON r.customer_id = p.customer_id AND r.tx_time = p.tx_time
+LEFT JOIN (SELECT customer_id, count(DISTINCT ip_address) AS n FROM p GROUP BY ALL) c ON c.customer_id = p.customer_id
+LEFT JOIN (SELECT device_id, count(DISTINCT ip_address) AS n FROM p GROUP BY ALL) d ON d.device_id = p.device_id"""

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from fraudframe.operators import profiling as prof
 from fraudframe.operators.cleaning import deduplicate, impute_mean
 from fraudframe.operators.joins import DEFAULT_BROADCAST_ROWS, join_small, join_with_suffixes
-from fraudframe.plans.preparation import integrated_six, prepared_transactions
-from fraudframe.plans.preparation import INTEGRATED_SIX_SELECT_SQL, PREPARED_SELECT_SQL
+from fraudframe.operators.ordered import exact_quantiles
+from fraudframe.plans.preparation import integrated_six, integrated_three, prepared_transactions
+from fraudframe.plans.preparation import INTEGRATED_SIX_SELECT_SQL, INTEGRATED_THREE_SQL, PREPARED_SELECT_SQL
+from fraudframe.session import Scratch
 from fraudframe.sources.exports import load_csv
 from fraudframe.sources.ingest import INGESTED_VIEWS_SQL, load_tables, read_table
 from fraudframe.sources.tables import (
@@ -324,6 +326,72 @@ def fraud_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
              (F.col("frauds") / F.col("rows")).alias("fraud_rate"))
 
 
+def fraud_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate per hour of day (UTC) and channel; a NULL hour or channel is its own group."""
+    prepared = prepared_transactions(spark, tables_dir).where(F.col("Class").isNotNull())
+    hour = F.pmod(F.floor(F.unix_seconds("tx_time") / 3600), F.lit(24)).cast("int")
+    return prepared.groupBy(hour.alias("hour"), "channel").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("Class") == 1).alias("frauds"),
+    ).withColumn("fraud_rate", F.col("frauds") / F.col("rows"))
+
+
+def arrival_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from payment to arrival per channel: range and high quantiles.
+
+    Shows how late a stream's detail rows may come, which its lateness bound must cover.
+    """
+    micros = F.unix_micros("received_at") - F.unix_micros("tx_time")
+    delays = read_table(spark, tables_dir, "time_table").select("channel", (micros / 1e6).alias("delay"))
+    names = ["p50", "p90", "p99", "p999"]
+    quantiles = exact_quantiles(delays, ["channel"], "delay", [0.5, 0.9, 0.99, 0.999], names).withColumnRenamed("channel", "of")
+    totals = delays.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("delay").isNull()).alias("without_delay"),
+        F.min("delay").alias("min_delay"), F.max("delay").alias("max_delay"))
+    return totals.join(F.broadcast(quantiles), F.col("channel").eqNullSafe(F.col("of")), "left").select(
+        "channel", "rows", "without_delay", "min_delay", *names, "max_delay")
+
+
+JOINED_NUMERIC = NUMERIC_FEATURES + ["age", "credit_score"]
+
+
+def joined_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of payments joined to locations and customers, over all rows."""
+    with Scratch(spark, "joined-box-stats") as scratch:
+        joined = scratch.save(integrated_three(spark, tables_dir).select(*JOINED_NUMERIC), "joined")
+        return prof.overall_box_stats(joined, JOINED_NUMERIC).checkpoint()
+
+
+CUBE_DIMENSIONS = ["day", "merchant_country", "channel"]
+
+
+def fraud_loss_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments, customers and fraud losses by day, merchant country and channel, with all subtotals.
+
+    ``dimensions`` names those that a row is broken down by, so a NULL value differs from a
+    subtotal. Rows that joins multiplied count as one payment within each group.
+    """
+    payment = ["transaction_id", "Amount", "Class", "is_flagged"]
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("tx_time") / 86_400).cast("int"))
+    rows = prepared_transactions(spark, tables_dir).select(
+        day.alias("day"), "merchant_country", "channel", "customer_id", *payment).distinct()
+    subsets = [[d for i, d in enumerate(CUBE_DIMENSIONS) if bits >> i & 1] for bits in range(8)]
+    group = F.explode(F.array(*[F.struct(F.lit(",".join(chosen)).alias("dimensions"), *[
+        (F.col(d) if d in chosen else F.lit(None).cast(rows.schema[d].dataType)).alias(d) for d in CUBE_DIMENSIONS])
+        for chosen in subsets]))
+    cells = rows.select(group.alias("cell"), "customer_id", *payment)
+    # One row per payment and one per customer of a cell, told apart by ``is_payment``.
+    amount = F.coalesce("Amount", F.lit(0.0))
+    payments = cells.groupBy("cell", *payment).agg(F.lit(None).cast("string").alias("customer_id")).withColumn("is_payment", F.lit(True))
+    customers = cells.groupBy("cell", "customer_id").agg(F.lit(False).alias("is_payment"))
+    fraud = F.col("is_payment") & (F.col("Class") == 1)
+    return payments.unionByName(customers, allowMissingColumns=True).groupBy("cell").agg(
+        F.count_if("is_payment").alias("payments"), F.count("customer_id").alias("customers"),
+        F.sum(amount).alias("amount"), F.count_if(fraud).alias("frauds"),
+        F.sum(F.when(fraud, amount).otherwise(0.0)).alias("fraud_amount"),
+        F.sum(F.when(fraud & (F.col("is_flagged") == 0), amount).otherwise(0.0)).alias("missed_fraud_amount"),
+    ).select("cell.*", "payments", "customers", "amount", "frauds", "fraud_amount", "missed_fraud_amount")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports above. Each reads the raw tables as
 # views named after them, normalized by ``INGESTED_VIEWS_SQL``.
@@ -615,3 +683,45 @@ SELECT CAST(row_number() OVER (ORDER BY transaction_id ASC NULLS FIRST, customer
        Amount ASC NULLS FIRST) AS INTEGER) AS position, * FROM transactions_i
 ORDER BY transaction_id ASC NULLS FIRST, customer_id ASC NULLS FIRST, Amount ASC NULLS FIRST
 LIMIT 5"""
+
+FRAUD_RATE_BY_HOUR_SQL = INGESTED_VIEWS_SQL + f"""
+SELECT CAST(hour(tx_time) AS INTEGER) AS hour, channel, count(*) AS rows, count_if(Class = 1) AS frauds,
+       count_if(Class = 1) / count(*) AS fraud_rate
+FROM ({PREPARED_SELECT_SQL}) p WHERE Class IS NOT NULL GROUP BY ALL"""
+
+ARRIVAL_DELAY_REPORT_SQL = INGESTED_VIEWS_SQL + """,
+delays AS (SELECT channel, (epoch_us(received_at) - epoch_us(tx_time)) / 1e6 AS delay FROM time_table_i)
+SELECT channel, count(*) AS rows, count(*) - count(delay) AS without_delay, min(delay) AS min_delay,
+       quantile_cont(delay, 0.5) AS p50, quantile_cont(delay, 0.9) AS p90, quantile_cont(delay, 0.99) AS p99,
+       quantile_cont(delay, 0.999) AS p999, max(delay) AS max_delay
+FROM delays GROUP BY channel"""
+
+JOINED_BOX_STATS_SQL = "WITH joined AS (" + INTEGRATED_THREE_SQL + "),\nlong AS (" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({_q(c)} AS DOUBLE) AS v FROM joined" for c in JOINED_NUMERIC) + """),
+q AS (SELECT column_name, count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+        quantile_cont(v, 0.75) AS q3 FROM long GROUP BY column_name)
+SELECT q.column_name, q.n AS count, q.q1, q.median, q.q3,
+       min(CASE WHEN v >= q1 - 1.5 * (q3 - q1) THEN v END) AS lower_whisker,
+       max(CASE WHEN v <= q3 + 1.5 * (q3 - q1) THEN v END) AS upper_whisker,
+       count_if(v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM long JOIN q USING (column_name) GROUP BY q.column_name, q.n, q.q1, q.median, q.q3"""
+
+
+def _cube_cell_sql(chosen: list[str]) -> str:
+    cell = ", ".join(f"{d if d in chosen else 'NULL'} AS {d}" for d in CUBE_DIMENSIONS)
+    return f"""
+SELECT '{",".join(chosen)}' AS dimensions, a.day, a.merchant_country, a.channel, payments, customers, amount, frauds,
+       fraud_amount, missed_fraud_amount
+FROM (SELECT day, merchant_country, channel, count(*) AS payments, coalesce(sum(Amount), 0) AS amount,
+             count(*) FILTER (Class = 1) AS frauds, coalesce(sum(Amount) FILTER (Class = 1), 0) AS fraud_amount,
+             coalesce(sum(Amount) FILTER (Class = 1 AND is_flagged = 0), 0) AS missed_fraud_amount
+      FROM (SELECT DISTINCT {cell}, transaction_id, Amount, Class, is_flagged FROM p) GROUP BY ALL) a
+JOIN (SELECT day, merchant_country, channel, count(DISTINCT customer_id) AS customers
+      FROM (SELECT {cell}, customer_id FROM p) GROUP BY ALL) b
+  ON a.day IS NOT DISTINCT FROM b.day AND a.merchant_country IS NOT DISTINCT FROM b.merchant_country
+ AND a.channel IS NOT DISTINCT FROM b.channel"""
+
+
+FRAUD_LOSS_CUBE_SQL = INGESTED_VIEWS_SQL + f""",
+p AS (SELECT CAST(tx_time AS DATE) AS day, * FROM ({PREPARED_SELECT_SQL}) q)""" + "\nUNION ALL ".join(
+    _cube_cell_sql([d for i, d in enumerate(CUBE_DIMENSIONS) if bits >> i & 1]) for bits in range(8))

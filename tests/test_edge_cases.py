@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -239,12 +240,41 @@ def test_bucket_rare_only_above_threshold(spark):
 
 
 def test_unseen_category_codes_minus_one(spark):
-    vocab = feat.vocabulary_frame(spark, ["a", "b"], "v", "code")
+    vocab = feat.fit_vocabulary(spark.createDataFrame([("b",), ("a",), (None,), ("b",)], "v string"), "v", "code")
     df = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "v string")
     got = {r["v"]: r["code"] for r in feat.ordinal_codes(df, "v", vocab, "code").collect()}
     assert got == {"a": 0, "b": 1, "z": -1, None: None}
 
 
+def test_vocabulary_codes_follow_code_points_across_ranges(spark):
+    values = {"".join(chr(c) for c in np.random.default_rng(k).choice([65, 97, 233, 0x65E5, 0x1F600], 6)) for k in range(3000)}
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(7)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {r.v: r.code for r in feat.fit_vocabulary(df, "v", "code").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert got == {v: i for i, v in enumerate(sorted(values))}
+
+
+def test_activity_before_counts_only_earlier_payments(spark):
+    day = datetime.datetime(2026, 1, 5, tzinfo=datetime.timezone.utc)
+    at = [day + datetime.timedelta(hours=h, microseconds=u) for h, u in
+          [(0, 0), (0, 0), (0, 1), (24, 0), (24, 1), (24, 2), (70, 0), (500, 0)]]
+    rows = [("a", t, float(i)) for i, t in enumerate(at)] + [("a", None, 5.0), ("b", at[3], None), ("b", at[4], 2.5)]
+    df = spark.createDataFrame(rows, "who string, time timestamp, amount double")
+    got = {(r.who, r.micros): tuple(r)[2:] for r in feat.activity_before(df, "who", "time", "amount").collect()}
+    micros = {t: (t - datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)) // datetime.timedelta(microseconds=1) for t in at}
+    want = {}
+    for who in "ab":
+        for now in {t for w, t, _ in rows if w == who and t}:
+            past = [(t, x) for w, t, x in rows if w == who and t and t < now]
+            recent = [x for t, x in past if now - t <= datetime.timedelta(hours=24)]
+            want[who, micros[now]] = (len(recent), sum(x or 0 for x in recent), max((micros[t] for t, _ in past), default=None))
+    assert got == want
+
+
 def test_standardizer_uses_population_std(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 4, 10]], "x double")
     mean, std = feat.fit_standardizer(df, ["x"])["x"]
