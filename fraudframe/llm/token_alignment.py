@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudframe.llm.token_files import word_borders
+from fraudframe.llm.token_files import WordEncoder, word_borders
 from fraudframe.llm.wordarrays import pieces, text_buffer
 from fraudframe.session import Scratch, arrow_batches
 from fraudframe.sources.ingest import table_path
@@ -66,10 +66,10 @@ class PairEncoder:
     def __init__(self, a_path: str, b_path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
-        self.a = Tokenizer.from_file(a_path)
+        self.a_words = WordEncoder(a_path)
+        self.a = self.a_words.tokenizer
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=b_path)
         # Byte-level vocabularies write printable bytes as they are and the others in order from U+0100 on.
@@ -84,39 +84,37 @@ class PairEncoder:
             raise ValueError(f"{b_path} has pieces that go beyond a word")
         self.a_sizes = np.array([len(t) for t in self.a_bytes], np.int64)
         self.b_sizes = np.array([len(t) for t in self.b_bytes], np.int64)
-        self.line_feeds = self._a("\n")[0], self._b("")[0]
+        self.line_feed = self._b("")[0]
         # Words met lately, and those met before them; what is in neither is forgotten.
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
         self.older: dict[str, tuple[bytes, bytes] | None] = {}
 
-    def _a(self, text: str) -> list[int]:
-        return self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def _b(self, text: str) -> list[int]:
         """Ids of a line feed and the text; the model puts a space before them."""
         return self.b.encode("\n" + text)[1:]
 
-    def _record(self, word: str, a: list[int], b: list[int]) -> tuple[bytes, bytes] | None:
-        """The ids as bytes; None if those of a tokenizer don't spell the word."""
-        raw = word.encode()
+    def _record(self, word: str, b: list[int]) -> tuple[bytes, bytes] | None:
+        """The ids of both as bytes; None if those of a tokenizer don't spell the word."""
+        raw, ids = word.encode(), self.a_words.known[word]
+        a = np.frombuffer(ids, "<u4").tolist()
         if b"".join([self.a_bytes[i] for i in a]) != raw or b"".join([self.b_bytes[i] for i in b]) != raw:
             return None
-        return np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()
+        return ids, np.array(b, np.int32).tobytes()
 
     def _encode(self, words: list[str]) -> dict[str, tuple[bytes, bytes] | None]:
         """New words, one to a line; those that hold line feeds or odd white space alone."""
+        self.a_words.learn(words)
         found, plain = {}, []
         for word in words:
             body = word[1:] if word[0] == " " else word
             if not body or "\n" in word or body[0].isspace() or body[-1].isspace():
-                found[word] = self._record(word, self._a(word), self._b(word)[1:])
+                found[word] = self._record(word, self._b(word)[1:])
             else:
                 plain.append(word)
         for k in range(0, len(plain), LINES):
             lines = plain[k:k + LINES]
-            text = "\n".join(lines)
-            for word, a, b in zip(lines, _split(self._a(text), self.line_feeds[0]), _split(self._b(text)[1:], self.line_feeds[1]), strict=True):
-                found[word] = self._record(word, a, b)
+            for word, b in zip(lines, _split(self._b("\n".join(lines))[1:], self.line_feed), strict=True):
+                found[word] = self._record(word, b)
         return found
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
