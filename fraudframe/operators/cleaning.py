@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudframe.operators.joins import DEFAULT_BROADCAST_ROWS, join_small
+from fraudframe.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, may_match
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
@@ -27,12 +27,21 @@ def exclude_key_pairs(df: DataFrame, denylist: DataFrame,
     """Remove rows whose key tuple is listed in ``denylist``.
 
     A row with a NULL key part is never removed (a NULL matches no listed
-    pair). If ``df`` lacks a key column it is returned unchanged.
+    pair). If ``df`` lacks a key column it is returned unchanged. A denylist too
+    large to broadcast is first turned into a Bloom filter, so that only the rows
+    which may be listed are shuffled to it; ``df`` is then read twice.
     """
     keys = list(keys)
     if not set(keys).issubset(df.columns):
         return df
-    return join_small(df, denylist.select(*keys).dropDuplicates(), keys, "left_anti", max_rows)
+    denied = denylist.select(*keys).dropDuplicates()
+    if fits_broadcast(denied, max_rows):
+        return df.join(F.broadcast(denied), keys, "left_anti").select(*df.columns)
+    # Equal keys of different types have different hashes, and a stream can't be read twice.
+    if df.isStreaming or any(df.schema[k].dataType != denied.schema[k].dataType for k in keys):
+        return df.join(denied, keys, "left_anti").select(*df.columns)
+    listed = may_match(denied, keys)
+    return df.where(~listed).unionByName(df.where(listed).join(denied, keys, "left_anti").select(*df.columns))
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:

@@ -10,13 +10,21 @@ keys (one customer can hold a tenth of all payments).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows and in bytes of its values as text, that a join may broadcast after measuring it.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 100_000_000
 
+# A Bloom filter has about this many bits for each listed key, of which the key sets some. It never
+# has more than 8 MB; beyond that more rows pass by chance, and the join that follows sorts them out.
+FILTER_BITS = 12
+SET_BITS = 6
+MAX_FILTER_BITS = 1 << 26
+
 
 def _keys(on) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -45,6 +53,24 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(side, keys, how).select(*order)
 
 
+def may_match(listed: DataFrame, keys: Sequence[str]) -> Column:
+    """A Bloom filter as a condition: true for every row whose keys stand in ``listed``, and for few others.
+
+    The filter is built by one aggregation over ``listed`` and reaches the tasks as one
+    array, so the rows it is applied to need no shuffle.
+    """
+    words = -(-min(MAX_FILTER_BITS, max(1, listed.count()) * FILTER_BITS) // 64)
+    bits = [F.pmod(F.xxhash64(*keys, F.lit(i)), F.lit(64 * words)) for i in range(SET_BITS)]
+    masks = (listed.select(F.explode(F.array(*bits)).alias("bit"))
+             .groupBy(F.expr("bit div 64").alias("id")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("mask")))
+    every = listed.sparkSession.range(words).join(masks, "id", "left").select("id", F.coalesce("mask", F.lit(0)).alias("mask"))
+    filled = every.agg(F.array_sort(F.collect_list(F.struct("id", "mask")))["mask"].alias("masks")).scalar()
+    found = F.lit(True)
+    for bit in bits:
+        found &= F.getbit(F.get(filled, F.shiftright(bit, 6).cast("int")), F.pmod(bit, F.lit(64)).cast("int")) == 1
+    return found
+
+
 def join_with_suffixes(left: DataFrame, right: DataFrame, on, how: str = "inner",
                        suffixes: tuple[str, str] = ("_x", "_y"), null_safe: bool = False,
                        max_rows: int | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudframe.operators.ordered import exact_quantiles
+from fraudframe.operators.ordered import COMPARED_BUCKETS, assign_buckets, buckets_for, exact_quantiles
 
 
 def long_values(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (),
@@ -574,3 +574,43 @@ def compare_multisets(left: DataFrame, right: DataFrame, cols: Sequence[str]) ->
         F.coalesce(F.sum(extra_l), F.lit(0)).cast("bigint").alias("unmatched_left"),
         F.coalesce(F.sum(extra_r), F.lit(0)).cast("bigint").alias("unmatched_right"),
     ).select("*", ((F.col("unmatched_left") == 0) & (F.col("unmatched_right") == 0)).alias("same"))
+
+
+def distribution_distances(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Largest difference ``ks`` between both sides' shares of values up to any x, for every column.
+
+    Each side is taken over its own non-NULL values, whose numbers are ``left_values`` and
+    ``right_values``; without values on a side ``ks`` is NULL. The values are cut into ranges,
+    and the shares at their ends are counted first. They bound the difference inside
+    each range, so only ranges that may hold a larger one than seen at any end are sorted.
+    """
+    cols, by = list(cols), ["column_name", "__bucket"]
+    values = long_values(left, cols).withColumn("__l", F.lit(1)).unionByName(
+        long_values(right, cols).withColumn("__l", F.lit(0))).where("value IS NOT NULL")
+    binned = assign_buckets(values, ["column_name"], "value", max(COMPARED_BUCKETS, buckets_for(values, ["column_name"])))
+    sides = [F.sum("__l").alias("l"), F.sum(1 - F.col("__l")).alias("r")]
+    whole = Window.partitionBy("column_name")
+    upto = whole.orderBy("__bucket")
+    ends = (binned.groupBy(*by).agg(*sides)
+            .withColumns({"all_l": F.sum("l").over(whole), "all_r": F.sum("r").over(whole),
+                          "to_l": F.sum("l").over(upto), "to_r": F.sum("r").over(upto)})
+            .withColumns({"from_l": F.col("to_l") - F.col("l"), "from_r": F.col("to_r") - F.col("r")}))
+
+    def apart(l: F.Column, r: F.Column) -> F.Column:
+        return F.try_divide(l, F.col("all_l")) - F.try_divide(r, F.col("all_r"))
+
+    # Both shares only rise, so inside a range they differ most if one side's values all come first.
+    most = F.greatest(apart(F.col("to_l"), F.col("from_r")), -apart(F.col("from_l"), F.col("to_r")))
+    ends = (ends.withColumn("ks", F.max(F.abs(apart(F.col("to_l"), F.col("to_r")))).over(whole))
+            .withColumn("open", most > F.col("ks")).checkpoint())
+    start = ["all_l", "all_r", "from_l", "from_r"]
+    within = Window.partitionBy(*by).orderBy("value")
+    inside = (binned.join(F.broadcast(ends.where("open").select(*by, *start)), by)
+              .groupBy(*by, *start, "value").agg(*sides)
+              .select("column_name", F.abs(apart(F.col("from_l") + F.sum("l").over(within),
+                                                 F.col("from_r") + F.sum("r").over(within))).alias("ks")))
+    found = ends.select("column_name", "ks", "all_l", "all_r").unionByName(inside, allowMissingColumns=True)
+    found = found.groupBy("column_name").agg(F.max("all_l").alias("l"), F.max("all_r").alias("r"), F.max("ks").alias("ks"))
+    names = left.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("l", F.lit(0)).alias("left_values"), F.coalesce("r", F.lit(0)).alias("right_values"), "ks")

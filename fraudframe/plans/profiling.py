@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudframe.operators import profiling as prof
@@ -215,6 +215,18 @@ def compare_labelled_extracts(spark: SparkSession, tables_dir: str) -> DataFrame
     return prof.compare_multisets(t["transactions"], t["creditcard"], TRANSACTION_NUMERIC)
 
 
+def extract_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each shared feature's distribution differs between the new payments and the older extract.
+
+    To be read before both are used together: rank 1 has drifted most.
+    """
+    t = load_tables(spark, tables_dir, ["transactions", "creditcard"])
+    drift = prof.distribution_distances(t["transactions"], t["creditcard"], NUMERIC_FEATURES)
+    order = Window.orderBy(F.col("ks").desc_nulls_last(), "column_name")  # one row per column
+    return drift.select("column_name", F.col("left_values").alias("transactions_values"),
+                        F.col("right_values").alias("creditcard_values"), "ks", F.row_number().over(order).alias("rank"))
+
+
 def transaction_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five transaction rows by id, customer and amount."""
     tx = read_table(spark, tables_dir, "transactions")
@@ -595,6 +607,19 @@ SELECT CAST(sum(ln) AS BIGINT) AS rows_left, CAST(sum(rn) AS BIGINT) AS rows_rig
        CAST(sum(greatest(rn - ln, 0)) AS BIGINT) AS unmatched_right,
        sum(greatest(ln - rn, 0)) = 0 AND sum(greatest(rn - ln, 0)) = 0 AS same FROM j"""
 
+EXTRACT_DRIFT_REPORT_SQL = INGESTED_VIEWS_SQL + ",\nlong AS (" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_q(c)} AS v, {side} AS l FROM {table}_i"
+    for c in NUMERIC_FEATURES for table, side in (("transactions", 1), ("creditcard", 0))) + """),
+totals AS (SELECT column_name, count_if(l = 1 AND v IS NOT NULL) AS nl, count_if(l = 0 AND v IS NOT NULL) AS nr
+           FROM long GROUP BY column_name),
+points AS (SELECT column_name, v, sum(sum(l)) OVER w AS l, sum(sum(1 - l)) OVER w AS r
+           FROM long WHERE v IS NOT NULL GROUP BY column_name, v WINDOW w AS (PARTITION BY column_name ORDER BY v)),
+found AS (SELECT t.column_name, t.nl, t.nr, max(abs(p.l / nullif(t.nl, 0) - p.r / nullif(t.nr, 0))) AS ks
+          FROM totals t LEFT JOIN points p USING (column_name) GROUP BY t.column_name, t.nl, t.nr)
+SELECT column_name, nl AS transactions_values, nr AS creditcard_values, ks,
+       CAST(row_number() OVER (ORDER BY ks DESC NULLS LAST, column_name) AS INTEGER) AS rank
+FROM found"""
+
 TOP_CATEGORIES_SQL = INGESTED_VIEWS_SQL + """
 SELECT merchant, count, CAST(rank AS INTEGER) AS rank FROM (
   SELECT merchant, count(*) AS count,

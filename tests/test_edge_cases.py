@@ -352,6 +352,46 @@ def test_denylist_joins_alike_with_and_without_broadcast(spark):
     assert small == large == sorted([("t", 2), ("t", None), ("u", 1), (None, 1)], key=str)
 
 
+def test_large_denylist_shuffles_only_rows_that_may_be_listed(spark):
+    from fraudframe.operators.joins import may_match
+
+    rows = spark.range(60_000).selectExpr("concat('t', id) AS transaction_id", "id % 7 AS customer_id", "id")
+    deny = spark.range(0, 60_000, 20).selectExpr("concat('t', id) AS transaction_id", "id % 7 AS customer_id")
+    kept = {r.id for r in exclude_key_pairs(rows, deny, max_rows=0).collect()}
+    assert kept == {i for i in range(60_000) if i % 20}
+    passed = {r.id for r in rows.where(may_match(deny, ["transaction_id", "customer_id"])).collect()}
+    assert passed >= set(range(0, 60_000, 20)) and len(passed) < 3_000 + 600
+    assert exclude_key_pairs(rows, deny.limit(0), max_rows=0).count() == 60_000
+    as_text = deny.withColumn("customer_id", deny.customer_id.cast("int"))
+    assert exclude_key_pairs(rows, as_text, max_rows=0).count() == 57_000
+
+
+def test_distribution_distances_equal_numpy(spark):
+    from fraudframe.operators.profiling import distribution_distances
+
+    rng = np.random.default_rng(4)
+    left = {"moved": rng.normal(0, 1, 3000), "ties": rng.integers(0, 5, 3000) * 1.0, "alike": np.arange(3000) % 100 * 1.0,
+            "hot": np.where(rng.random(3000) < 0.6, 0.0, rng.normal(0, 1, 3000)), "gone": np.full(3000, np.nan)}
+    right = {"moved": rng.normal(0.3, 1.2, 2000), "ties": rng.integers(0, 6, 2000) * 1.0, "alike": np.arange(2000) % 100 * 1.0,
+             "hot": np.where(rng.random(2000) < 0.5, 0.0, rng.normal(0, 1, 2000)), "gone": np.ones(2000)}
+
+    def frame(side):
+        rows = [tuple(None if np.isnan(x) else float(x) for x in row) for row in zip(*side.values())]
+        return spark.createDataFrame(rows, ", ".join(f"{c} double" for c in side))
+
+    found = {r.column_name: r for r in distribution_distances(frame(left), frame(right), list(left)).collect()}
+    swapped = {r.column_name: r.ks for r in distribution_distances(frame(right), frame(left), list(left)).collect()}
+    assert found["alike"].ks == 0 and found["gone"].ks is None and (found["gone"].left_values, found["gone"].right_values) == (0, 2000)
+    for c in ("moved", "ties", "hot"):
+        points = np.union1d(left[c], right[c])
+        shares = [np.searchsorted(np.sort(side[c]), points, "right") / len(side[c]) for side in (left, right)]
+        assert abs(found[c].ks - np.abs(shares[0] - shares[1]).max()) < 1e-12
+        assert swapped[c] == found[c].ks
+    few = spark.createDataFrame([(1.0,), (2.0,)], "x double"), spark.createDataFrame([(2.0,), (3.0,)], "x double")
+    assert distribution_distances(*few, ["x"]).first().ks == 0.5
+    assert distribution_distances(few[0].limit(0), few[1].limit(0), ["x"]).first().ks is None
+
+
 def test_projection_helpers(spark):
     from fraudframe.operators.cleaning import drop_columns, feature_label_frame, project_range
 
