@@ -2,8 +2,10 @@
 
 Every node of a page has a density: its characters per tag, lowered by the share of its
 text that stands in links. The node whose children's densities have the largest sum
-holds the article. The lowest density on the way from there up to the body is the
-threshold for what belongs to it, so an article that is divided into sections stays whole.
+holds the article. On the way from there up to the body, whatever is about as dense as the
+article belongs to it too, as do headings and paragraphs; an ``article`` or ``main`` element
+on that way ends it. Class names only support this: what they call a sidebar stays if the
+page has no article without it.
 """
 
 from __future__ import annotations
@@ -36,8 +38,19 @@ OUTSIDE = frozenset(
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation "
-    "newsletter notice notices popup promo promoted promotion related replies share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "newsletter notice notices popup promo promoted replies sidebar sponsor sponsored subscribe toolbar widget".split())
+
+# Words that name lists of links, but often topics too.
+LINK_LISTS = frozenset("promotion related share sharing social".split())
+
+# Words before the name of something that a node has or lacks, and isn't.
+LAYOUT = frozenset("has no with without".split())
+
+# Elements that may belong to an article by themselves.
+TEXT_BLOCKS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+
+# Text this many times as dense as all other text of a page is its article, whatever its name.
+FAR_DENSER = 10
 
 # Elements whose start tag ends an open element of the listed names.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
@@ -46,26 +59,34 @@ LIMITS = frozenset("table ul ol dl body article section div td th".split())
 
 
 class Node:
-    __slots__ = ("name", "parent", "parts", "outside", "chars", "tags", "link_chars", "link_tags", "density", "total")
-
-    def __init__(self, name: str, parent: Node | None, outside: bool = False):
-        self.name, self.parent, self.outside = name, parent, outside
+    __slots__ = ("name", "kind", "named", "parent", "parts", "outside", "chars", "tags", "link_chars", "link_tags", "density",
+                 "total", "longest", "marked")
+
+    def __init__(self, name: str, parent: Node | None, attributes: list[tuple[str, str | None]] = ()):
+        self.name, self.parent = name, parent
+        self.kind = [(key, value) for key, value in attributes if key == "class"]
+        self.named = _furniture_words(name, attributes)
+        self.outside = name in OUTSIDE or name == "header" and not _in_article(parent)
         self.parts: list[Node | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.density = self.total = 0.0
 
 
-def _is_furniture(name: str, attributes: list[tuple[str, str | None]], parent: Node) -> bool:
-    if name in OUTSIDE:
-        return True
-    if name in ("html", "body", "main", "article"):
-        return False
-    if name == "header":
-        while parent is not None and parent.name not in ("article", "main"):
-            parent = parent.parent
-        return parent is None
-    return any(key in ("class", "id", "role") and value and not FURNITURE.isdisjoint(re.split(r"[^a-z0-9]+", value.lower()))
-               for key, value in attributes)
+def _in_article(node: Node | None) -> bool:
+    while node is not None and node.name not in ("article", "main"):
+        node = node.parent
+    return node is not None
+
+
+def _furniture_words(name: str, attributes: list[tuple[str, str | None]]) -> set[str]:
+    """Words that call a node furniture. Those of longer names, as in ``post-comments``, count for containers only."""
+    if name in ("html", "header", "body", "main", "article"):
+        return set()
+    found = set()
+    for key, value in attributes:
+        for label in (value or "").lower().split() if key in ("class", "id", "role") else ():
+            words = re.split(r"[^a-z0-9]+", label)
+            if len(words) == 1 or name not in TEXT_BLOCKS and words[0] not in LAYOUT:
+                found.update(words)
+    return found & (FURNITURE | LINK_LISTS)
 
 
 class PageParser(HTMLParser):
@@ -82,7 +103,7 @@ class PageParser(HTMLParser):
             self._close(CLOSES[name], LIMITS - set(CLOSES[name]))
         if name == "html":
             return
-        node = Node(name, self.node, _is_furniture(name, attributes, self.node))
+        node = Node(name, self.node, attributes)
         self.node.parts.append(node)
         if name not in VOID:
             self.node = node
@@ -113,9 +134,15 @@ def _measure(root: Node) -> list[Node]:
     while stack:
         node = stack.pop()
         order.append(node)
+        node.chars = node.tags = node.link_chars = node.link_tags = node.longest = 0
+        node.density = node.total = 0.0
+        node.marked = False
         stack.extend(p for p in node.parts if isinstance(p, Node) and not p.outside)
     for node in reversed(order):
-        node.chars += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        node.chars += own
+        node.longest = max(node.longest, own)
+        node.marked = node.marked or node.name in ("article", "main") and node.chars > 0
         if node.name == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
         if node.parent is not None:
@@ -124,6 +151,7 @@ def _measure(root: Node) -> list[Node]:
             up.tags += node.tags + 1
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
+            up.longest, up.marked = max(up.longest, node.longest), up.marked or node.marked
     share = root.link_chars / max(root.chars, 1)
     for node in order:
         chars, tags = node.chars, max(node.tags, 1)
@@ -136,15 +164,47 @@ def _measure(root: Node) -> list[Node]:
     return order
 
 
-def _article(order: list[Node], root: Node) -> Node:
-    """The subtree of the article: up from the largest density sum as far as the threshold holds."""
+def _leave_out_named(root: Node) -> None:
+    """Mark what names call furniture as outside, unless it holds the only article of the page."""
+    stack, named, longest, marked = [root], [], 0, False
+    while stack:
+        while stack:
+            node = stack.pop()
+            longest = max(longest, sum(len(p.strip()) for p in node.parts if isinstance(p, str)))
+            marked = marked or node.name in ("article", "main") and node.chars > 0
+            for part in node.parts:
+                if isinstance(part, Node) and not part.outside:
+                    called = part.named and (part.named & FURNITURE or part.density < root.density)
+                    (named if called else stack).append(part)
+        if named and not marked:
+            first = max(named, key=lambda n: (n.marked, n.longest))
+            if first.marked or first.longest > FAR_DENSER * longest:
+                named.remove(first)
+                stack.append(first)
+    for node in named:
+        node.outside = True
+
+
+def _article(order: list[Node]) -> Node:
+    """The top of the article; what lies below it and doesn't belong to it is marked as outside."""
     best = max(order, key=lambda n: n.total)
     path = [best]
-    while path[-1].parent is not None and path[-1].name != "body":
+    while path[-1].parent is not None and path[-1].name not in ("article", "main"):
         path.append(path[-1].parent)
-    for node in path:
-        if node.name in ("article", "main"):
-            return node
+    if path[-1].name in ("article", "main"):
+        return path[-1]
+    inside = [n for n in order if n.name == "article" and n.chars] or [n for n in order if n.name == "main" and n.chars]
+    if len(inside) == 1:
+        above = inside[0]
+        while above is not None and above is not best:
+            above = above.parent
+        if above is best:
+            return inside[0]
+    for below, node in zip(path, path[1:]):
+        for part in node.parts:
+            if isinstance(part, Node) and part is not below and part.name in BLOCKS - TEXT_BLOCKS:
+                alike = part.name == below.name and part.kind == below.kind
+                part.outside = part.outside or not alike and part.density * 2 < best.density
     return path[-1]
 
 
@@ -176,8 +236,9 @@ def main_text(html: str | None) -> str:
     if parser.rawdata.startswith("<!--"):  # a comment without an end hides the rest
         parser.rawdata = ""
     parser.close()
-    order = _measure(parser.root)
-    top = _article(order, parser.root)
+    _measure(parser.root)
+    _leave_out_named(parser.root)
+    top = _article(_measure(parser.root))
     threshold, node = top.density, top
     while node.parent is not None:
         threshold, node = min(threshold, node.density), node.parent

@@ -20,6 +20,16 @@ PAGES = [
      f"A\n{LONG.strip()}\nx\ny"),
     (f"<main><section><p>{LONG}</p></section><section><p>Short.</p></section><form><p>Your name</p></form></main>"
      f"<script>var a = '<p>{LONG}</p>'</script>", f"{LONG.strip()}\nShort."),
+    (f"<body><nav>Menu</nav><div class='content has-sidebar'><article><h1>A</h1><p>{LONG}</p></article><div class='sidebar'>"
+     f"<p>{LONG}</p></div></div></body>", f"A\n{LONG.strip()}"),
+    (f"<body><div class='sidebar'><h1>A</h1><p>{LONG}</p><p>{LONG}</p></div><p>x</p></body>", f"A\n{LONG.strip()}\n{LONG.strip()}\nx"),
+    (f"<article><p>{LONG}</p><p class='market-share'>Its share grew.</p><div class='market-share'><p>{LONG}</p></div>"
+     f"<div class='share'><a href=1>Send</a> <a href=2>Post</a></div></article>", f"{LONG.strip()}\nIts share grew.\n{LONG.strip()}"),
+    (f"<body><h1>A</h1><div id='text'><p>{LONG}</p><p>{LONG}</p></div><div class='col2'><p>Read this too.</p><p>Or that.</p></div></body>",
+     f"A\n{LONG.strip()}\n{LONG.strip()}"),
+    (f"<body><div class='ad'>{LONG}</div><article><h1>Hi</h1><p>Hi</article></body>", "Hi\nHi"),
+    (f"<body><div>{LONG}</div><article><h1>Hi</h1><p>Hi</article></body>", "Hi\nHi"),
+    (f"<header><p>{LONG}</p></header><article><header class='header'><h1>A</h1></header><p>{LONG}</p></article>", f"A\n{LONG.strip()}"),
     ("<article><p>cut off in the mid", "cut off in the mid"),
     ("", ""), (None, ""), ("<nav>only a menu</nav>", ""), ("plain text", "plain text"), ("<p>" * 30_000 + "deep", "deep"),
     ("<div>" * 5000 + "deep", "deep"), ("<!-- never closed <p>x", ""),
@@ -34,6 +44,7 @@ def test_made_up_pages(page, text):
 def test_table_with_clashing_columns(spark):
     df = spark.createDataFrame([(1, "old", "<p>né</p>"), (None, None, None)], "page_id long, text string, html string")
     assert sorted(map(tuple, extract_main_text(df).collect()), key=str) == [(1, "né", 2), (None, "", 0)]
+    assert extract_main_text(df.limit(0)).collect() == []
 
 
 def test_given_pages_keep_every_block_of_the_article(spark, small_dir):
