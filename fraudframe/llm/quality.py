@@ -22,9 +22,10 @@ from fraudframe.sources.ingest import table_path
 # Labelled documents that a model is fitted on, at most.
 TRAIN_DOCUMENTS = 6000
 
-# A passage has this many words, or more in a text that would have over MAX_PASSAGES of them.
 PASSAGE_WORDS = 50
-MAX_PASSAGES = 64
+
+# A model is fitted on this many passages of each document at most, evenly spread. Scores use all passages.
+TRAIN_PASSAGES = 64
 
 HIDDEN = 12
 ROUNDS = 400
@@ -53,12 +54,11 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins = offsets[:-1][offsets[:-1] < offsets[1:]]
     first[begins] = inside[begins]
     counts = np.diff(np.searchsorted(np.flatnonzero(first), offsets))
-    size = np.maximum(PASSAGE_WORDS, -(-counts // MAX_PASSAGES))
-    passages = np.maximum(1, -(-counts // size))
+    passages = np.maximum(1, -(-counts // PASSAGE_WORDS))
     start = np.append(0, np.cumsum(passages))
     text = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    passage = start[text] + within // size[text]
+    passage = start[text] + within // PASSAGE_WORDS
     of_byte = passage[(np.cumsum(first) - 1)[inside]]
     kinds = np.bincount(of_byte * KINDS + _KIND[data[inside]], minlength=start[-1] * KINDS).reshape(-1, KINDS)
     total = kinds.sum(axis=1, keepdims=True)
@@ -132,7 +132,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     """A model from ``labels(id, label)`` of 0 and 1; ``None`` without labelled documents.
 
     Fitted on the ``TRAIN_DOCUMENTS`` labelled documents with the smallest hashes. Only
-    their passage features reach the driver, at most ``MAX_PASSAGES`` rows for each.
+    their passage features reach the driver, at most ``TRAIN_PASSAGES`` rows for each.
     """
     chosen = (labels.where(F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(TRAIN_DOCUMENTS))
@@ -141,7 +141,8 @@ def train_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             x, begins = encode_passages(piece.column("text"))
-            rows = [x[a:b].astype("<f4").tobytes() for a, b in zip(begins, begins[1:])]
+            rows = [x[np.linspace(a, b - 1, min(b - a, TRAIN_PASSAGES)).astype(int)].astype("<f4").tobytes()
+                    for a, b in zip(begins, begins[1:])]
             yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("label"), pa.array(rows, pa.binary())],
                                              ["id", "label", "x"])
 

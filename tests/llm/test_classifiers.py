@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 
-from fraudframe.llm.quality import AttentionModel, document_quality, fit, score_quality, train_quality
+from fraudframe.llm.quality import AttentionModel, document_quality, encode_passages, fit, score_quality, train_quality
 from fraudframe.llm.toxicity import document_toxicity, score_toxicity, train_toxicity
 
 
@@ -29,6 +30,15 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert clean >= 0.99 and toxic >= 0.75
 
 
+def test_passages_keep_their_length_in_long_texts():
+    # Made up: one passage of signs among a hundred of words.
+    texts = pa.array([" ".join(["word"] * 2500 + ["#$%"] * 50 + ["word"] * 2500), None, "a b"])
+    features, begins = encode_passages(texts)
+    assert begins.tolist() == [0, 101, 102, 103]
+    alone, _ = encode_passages(pa.array([" ".join(["#$%"] * 50)]))
+    assert np.abs(features[50] - alone[0]).max() < 0.03 and not features[101].any()
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     x, begins, labels = rng.normal(size=(9, 4)), np.array([0, 3, 4, 9]), np.array([1.0, 0.0, 1.0])
