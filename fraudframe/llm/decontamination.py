@@ -37,7 +37,10 @@ ANSWER_SHARE = 0.6
 
 @dataclass
 class Item:
-    """A part of a benchmark item: its words, and how many of them at the end are the answer."""
+    """A part of a benchmark item: its words, and how many of them at the end are the answer.
+
+    The answer stands in the last part alone; one without words counts as that whole part.
+    """
 
     item: int
     words: list[int]
@@ -58,7 +61,7 @@ def item_parts(rows: list[tuple[int, str | None]]) -> tuple[list[Item], pa.Array
         for k in range(count):
             own = places[borders[k]:borders[k + 1]].tolist()
             if own:
-                parts.append(Item(item, own, min(answer, len(own)) if k == count - 1 else 0))
+                parts.append(Item(item, own, min(answer or len(own), len(own)) if k == count - 1 else 0))
     return parts, coded.dictionary
 
 
@@ -124,9 +127,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """(id, item_id, item_share, answer_share) for every benchmark item that a document repeats.
 
-    A document repeats an item, or a part of a long one, if one of its passages has at least
-    0.6 of the words of the part, and of its answer, in the same order. Case and punctuation
-    don't count. Null and empty texts and items match nothing; repeated rows count once, and
+    A document repeats an item if one of its passages has at least 0.6 of the item's words, and
+    of its answer, in the same order. A long item is compared in parts, of which the one with
+    the answer must be found: a question alone is no leak. Case and punctuation don't count. Null and empty texts and items match nothing; repeated rows count once, and
     rows without an id are left out. The benchmark is looked for in blocks, one pass over the
     documents for each. Other columns are ignored.
     """
@@ -145,7 +148,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
                 found = found.union(_find_block(texts, parts, vocabulary, schema, scratch, str(block)))
             block += 1
         return (found.groupBy("id", "item").agg(F.max("item_share").alias("item_share"), F.max("answer_share").alias("answer_share"))
-                .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "item_share", "answer_share").checkpoint())
+                .where(F.col("answer_share") >= ANSWER_SHARE).select(F.col("id").alias(id_column), F.col("item").alias(item_column), "item_share", "answer_share").checkpoint())
 
 
 def _find_block(texts: DataFrame, parts: list[Item], vocabulary: pa.Array, schema: str, scratch: Scratch, name: str) -> DataFrame:
@@ -178,8 +181,8 @@ def _find_block(texts: DataFrame, parts: list[Item], vocabulary: pa.Array, schem
                     continue
                 share = common_subsequence(part.words, passage) / len(part.words)
                 if share >= ITEM_SHARE:
-                    answer = common_subsequence(part.words[-part.answer:], passage) / part.answer if part.answer else 1.0
-                    if answer >= ANSWER_SHARE:
+                    answer = common_subsequence(part.words[-part.answer:], passage) / part.answer if part.answer else 0.0
+                    if answer >= ANSWER_SHARE or not part.answer:
                         rows.append((ids[int(p.text[i])].as_py(), part.item, share, answer))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["id", "item", "item_share", "answer_share"])

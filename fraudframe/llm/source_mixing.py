@@ -118,10 +118,11 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, max_epoc
 
 def mixed_documents(documents: DataFrame, id_column: str = "doc_id", **settings) -> DataFrame:
     """The mix itself: every row of ``documents`` as often as ``mix_sources`` says."""
-    copies = (mix_sources(documents, id_column=id_column, **settings).select(F.col(id_column).alias("mixed"), "copies")
-              .dropDuplicates(["mixed"]).where("copies > 0"))
-    return (documents.join(copies, F.col(id_column).eqNullSafe(F.col("mixed")))
-            .select(*documents.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy"))
+    copies = (mix_sources(documents, id_column=id_column, **settings).select(F.col(id_column).alias("id"), "copies")
+              .dropDuplicates(["id"]).where("copies > 0"))
+    rows = documents.select(F.struct("*").alias("row"))  # columns of any name
+    return (rows.join(copies, F.col("row")[id_column].eqNullSafe(F.col("id")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def _cut(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -111,3 +111,12 @@ def _next(row, x, b):
     for j, y in enumerate(b):
         new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
     return new
+
+
+def test_question_of_a_long_item_is_no_leak(spark):
+    # Made up: a question of 100 words and an answer of 8.
+    question, answer = " ".join(f"q{i}" for i in range(100)), " ".join(f"a{i}" for i in range(8))
+    item = [(1, f"{question}. {answer}"), (2, f"{question} b. !!")]
+    rows = [(0, f"x {question} y"), (1, f"x {question}. {answer} y"), (2, None)]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(item, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 2), (1, 1), (1, 2)]
