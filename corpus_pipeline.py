@@ -1,8 +1,8 @@
 """From raw documents to a training corpus: filter, deduplicate, decontaminate, mix, encode.
 
 ``run(spark, sf_dir)`` applies the stages to the table ``documents`` of a folder. What a
-stage keeps is written as Parquet and is all that the next one reads, so a failed run can
-be taken up at the stage that failed.
+stage keeps is written as Parquet and is all that the next one reads, so executors lost in
+one stage cost no work of the stages before it.
 """
 
 from __future__ import annotations
