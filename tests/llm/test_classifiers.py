@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
 
+from fraudframe.llm import toxicity
 from fraudframe.llm.quality import AttentionModel, document_quality, encode_passages, fit, score_quality, train_quality
 from fraudframe.llm.toxicity import document_toxicity, score_toxicity, train_toxicity
 
@@ -59,6 +61,25 @@ def test_gradients_match_differences():
         assert abs((up - down) / 2e-5 - gradient[at]) < 1e-6
 
 
+def test_toxic_phrase_of_ordinary_words(spark, monkeypatch):
+    # Made up: both words stand in every text, but next to each other in toxic ones only.
+    rng, rows = random.Random(5), []
+    for i in range(600):
+        words = [f"v{chr(97 + rng.randrange(20))}{chr(97 + rng.randrange(15))}" for _ in range(40)]
+        words[rng.randrange(1, 18)], words[rng.randrange(20, 38)] = "drop", "dead"
+        if i % 6 == 0:
+            words[10:12] = ["drop", "dead"]
+        rows.append((i, " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = train_toxicity(df, labels)
+    for r in score_toxicity(df.where("doc_id >= 400"), model).collect():
+        assert (r.score >= 0.7) == (r.doc_id % 6 == 0)
+    monkeypatch.setattr(toxicity, "MODEL_WORDS", len(model.hashes))  # pairs are counted in more blocks
+    again = train_toxicity(df, labels)
+    assert again.hashes.tolist() == model.hashes.tolist() and np.allclose(again.weights, model.weights)
+
+
 def test_odd_rows_and_missing_labels(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "word " * 40_000), (None, "no id"), (5, "é"), (5, "é")]
     df = spark.createDataFrame([(*r, 1.0) for r in rows], "doc_id long, text string, score double")
