@@ -86,6 +86,22 @@ def test_trees_of_any_depth_have_at_most_31_leaves(spark):
     assert all((t.numNodes + 1) // 2 <= 31 for t in trees)
 
 
+def test_small_tables_train_in_few_tasks(spark):
+    rows = [(float(i % 17), i % 3 // 2) for i in range(600)]
+    df = spark.createDataFrame(rows, "a double, Class bigint").repartition(24).persist()
+    df.count()
+    tasks = {}
+    for wanted in (1, 12):
+        context, group = spark.sparkContext, f"training-{wanted}"
+        context.setJobGroup(group, "train")
+        models.train_gbt(df, ["a"], "Class", models.Preset("small", 2, trees=wanted))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup(group)]
+        stages = {s for job in jobs if job for s in job.stageIds}
+        tasks[wanted] = sum(info.numCompletedTasks for s in stages if (info := context.statusTracker().getStageInfo(s)))
+    assert tasks[12] - tasks[1] < 11 * 24
+
+
 def test_hsic_matches_dense_kernel_sum(spark):
     df, *_ = _labelled_frame(spark)
     got = {r["column_name"]: r["hsic"] for r in sel.hsic(df, ["a", "b", "c"]).collect()}
