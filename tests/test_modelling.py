@@ -41,6 +41,22 @@ def test_training_to_scores(spark, tables):
     assert ranked[0].feature in SIGNS_OF_FRAUD and abs(sum(r.importance for r in ranked) - 1) < 1e-9
 
 
+def test_reports_train_only_the_model_they_need(spark, data_root, monkeypatch):
+    # The same files by another path have models of their own.
+    tables, fitted, train = os.path.join(data_root, ".", "sf0.01"), [], modelling.models.train_gbt
+
+    def few(rows, features, label, preset):
+        fitted.append(preset.name)
+        return train(rows, features, label, type(preset)(**(vars(preset) | {"trees": 2})))
+
+    monkeypatch.setattr(modelling.models, "train_gbt", few)
+    modelling.feature_importance(spark, tables)
+    scores = modelling.score_test_rows(spark, tables)
+    assert fitted == ["depth8"]
+    assert modelling.train_boosted_deep(spark, tables).first().trees == 2
+    assert fitted == ["depth8", "deep"] and scores.count() > 0
+
+
 def test_comparison_reports_every_model(spark, tables):
     modelling.compare_and_save(spark, tables, few_trees(COMPARISON_PRESETS))
     names = {p.name for p in COMPARISON_PRESETS}
