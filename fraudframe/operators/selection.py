@@ -1,11 +1,10 @@
 """Feature ranking: nearest-neighbour mutual information, mRMR, HSIC and PCA.
 
 Mutual information (Ross 2014, k nearest neighbours in one dimension) is built
-from ordered statistics: the k-th neighbour distance within each (feature,
-class) comes from windows over value-range buckets with the few edge rows
-bridged between buckets (``knn_radius``), and the count of rows within that
-radius from range probes counted bucket by bucket (``count_points_below``). No step
-holds a feature or class in one task, and no row meets more than 2k partners.
+from value-range buckets. NumPy finds the k-th neighbour distance within each class and the
+rows within that distance for all values whose neighbours surely lie in their bucket
+(``bucket_neighbours``). The few others, near a bucket's ends, get neighbours from the buckets
+beside it and range probes (``count_points_below``). No step holds a feature or class in one task.
 
 HSIC with unit Gaussian kernels is evaluated exactly by a fast Gauss
 transform: values fall into unit cells, each cell keeps a few hundred
@@ -21,11 +20,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudframe.functions.columns import digamma, digamma_value, seeded_unit_hash
-from fraudframe.operators.ordered import assign_buckets, buckets_for, count_points_below
+from fraudframe.functions.columns import DIGAMMA_TABLE, digamma, digamma_value, seeded_unit_hash
+from fraudframe.operators import ordered
+from fraudframe.operators.ordered import bucket_cuts, count_points_below, cut_at
 from fraudframe.operators.profiling import long_values
 
 # ----------------------------------------------------------------------------
@@ -66,58 +68,72 @@ def tie_broken_values(long: DataFrame, seed: int = 123, scale: float = 1e-10) ->
             .select("column_name", "y", (F.col("x") + noise * scale * F.col("__mag")).alias("x")))
 
 
-def knn_radius(df: DataFrame, by: Sequence[str], value: str, k: int,
-               buckets: int | None = None) -> DataFrame:
-    """Add ``r``: the distance from each row's value to its k-th nearest other row
-    of the same group, for one-dimensional, distinct values.
+NEIGHBOURS_SCHEMA = ("column_name string, __bucket int, kind string, y bigint, x double, before array<double>, "
+                     "after array<double>, psi double")
 
-    In sorted order the k nearest rows lie within k positions on either side.
-    Rows are cut into value-range buckets; a window inside each bucket gives the
-    k values before and after, and the few rows at bucket edges get the missing
-    ones from the last k values of earlier buckets and the first k of later
-    buckets, taken from a table of at most 2k values per bucket. The result is
-    exact while no task sorts more than one bucket. ``k`` may be a column name
-    holding each row's own k (at most the global ``k``).
+
+def _digammas(counts: np.ndarray) -> np.ndarray:
+    """``digamma_value`` of many positive integers."""
+    m = counts.astype(float)
+    series = np.log(m) - 1 / (2 * m) - 1 / (12 * m**2) + 1 / (120 * m**4) - 1 / (252 * m**6)
+    return np.where(m <= 20, np.array(DIGAMMA_TABLE)[np.minimum(counts, 20) - 1], series)
+
+
+def bucket_neighbours(k: int, last: int):
+    """Function of one bucket's rows that counts the neighbours of every value it can.
+
+    A value is settled if nothing outside of the bucket can be as near as its k-th nearest
+    value of its class. Settled values only add to one sum per bucket (kind ``sum``). The few others are
+    returned with the k values before and after them in their class (``open``), as are
+    each class's last and first k values in the bucket, for the buckets beside it (``edge``).
     """
-    by = list(by)
-    x = F.col(value)
-    b = assign_buckets(df, by, value, buckets)
-    w = Window.partitionBy(*by, "__bucket").orderBy(value)
-    whole = Window.partitionBy(*by, "__bucket")
-    b = b.select("*", F.row_number().over(w).alias("__rn"), F.count(F.lit(1)).over(whole)
-                 .alias("__cnt"),
-                 F.array(*[F.lag(value, i).over(w) for i in range(1, k + 1)]).alias("__prev"),
-                 F.array(*[F.lead(value, i).over(w) for i in range(1, k + 1)]).alias("__next"))
-    b = b.persist()
-    edges = (b.where((F.col("__rn") <= k) | (F.col("__rn") > F.col("__cnt") - k))
-             .groupBy(*by, "__bucket")
-             .agg(F.sort_array(F.collect_list(F.when(F.col("__rn") <= k, x))).alias("__head"),
-                  F.sort_array(F.collect_list(F.when(F.col("__rn") > F.col("__cnt") - k, x)))
-                  .alias("__tail")))
-    before = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(1, Window.unboundedFollowing)
-    prev_all = F.flatten(F.collect_list("__tail").over(before))
-    next_all = F.flatten(F.collect_list("__head").over(after))
-    halo = edges.select(
-        *by, "__bucket",
-        F.when(F.size(prev_all) > k, F.slice(prev_all, -k, k)).otherwise(prev_all)
-        .alias("__hp"),
-        F.slice(next_all, 1, k).alias("__hn"))
-    joined = b.join(F.broadcast(halo), [*by, "__bucket"], "left")
-    near_start = F.col("__rn") <= k
-    near_end = F.col("__rn") > F.col("__cnt") - k
-    # Up to 4k candidate distances as plain expressions (missing ones NULL);
-    # sorting puts the NULLs first, so the k-th distance sits after them.
-    cands = [F.abs(F.col("__prev")[i] - x) for i in range(k)]
-    cands += [F.abs(F.col("__next")[i] - x) for i in range(k)]
-    cands += [F.when(near_start, F.abs(F.try_element_at("__hp", F.lit(-(i + 1))) - x)) for i in range(k)]
-    cands += [F.when(near_end, F.abs(F.try_element_at("__hn", F.lit(i + 1)) - x)) for i in range(k)]
-    missing = sum((F.when(c.isNull(), 1).otherwise(0) for c in cands[1:]),
-                  F.when(cands[0].isNull(), 1).otherwise(0))
-    dists = F.sort_array(F.array(*cands))
-    return joined.withColumn("r", F.element_at(dists, missing + F.col("k").cast("int"))).drop(
-        "__bucket", "__rn", "__cnt", "__prev", "__next", "__hp", "__hn")
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        column, bucket = (part.as_py() for part in key)
+        order = np.argsort(rows["x"].to_numpy())
+        points, labels = rows["x"].to_numpy()[order], rows["y"].to_numpy()[order]
+        lowest = -np.inf if bucket == 0 else points[0]
+        highest = np.inf if bucket == last else points[-1]
+        psi, found = 0.0, []
+        by_label = np.argsort(labels, kind="stable")
+        classes, starts = np.unique(labels[by_label], return_index=True)
+        for y, at in zip(classes.tolist(), np.split(by_label, starts[1:])):
+            v = points[at]
+            padded = np.pad(v, k, constant_values=np.nan)
+            before = np.stack([padded[k - i:k - i + len(v)] for i in range(1, k + 1)], 1)
+            after = np.stack([padded[k + i:k + i + len(v)] for i in range(1, k + 1)], 1)
+            r = np.sort(np.abs(np.hstack([before, after]) - v[:, None]), axis=1)[:, k - 1]
+            settled = (v - r >= lowest) & (v + r <= highest)
+            x, r = v[settled], r[settled]
+            # Copies that noise could not separate have r = 0 and count each other.
+            m = np.where(r > 0, np.searchsorted(points, x + r) - np.searchsorted(points, x - r, "right"),
+                         np.searchsorted(points, x, "right") - np.searchsorted(points, x))
+            psi += _digammas(np.maximum(m, 1)).sum()
+            found.append(("edge", y, None, v[-k:].tolist(), v[:k].tolist(), None))
+            for i in np.flatnonzero(~settled).tolist():
+                found.append(("open", y, float(v[i]), before[i][~np.isnan(before[i])].tolist(),
+                              after[i][~np.isnan(after[i])].tolist(), None))
+        found.append(("sum", None, None, None, None, float(psi)))
+        kinds = [pa.string(), pa.int64(), pa.float64(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.float64()]
+        return pa.Table.from_arrays(
+            [pa.array([column] * len(found), pa.string()), pa.array([bucket] * len(found), pa.int32()),
+             *[pa.array(values, kind) for values, kind in zip(zip(*found), kinds)]],
+            names=["column_name", "__bucket", "kind", "y", "x", "before", "after", "psi"])
+
+    return run
+
+
+def _open_radius(found: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """(column_name, y, x, r) of the open values, whose nearest values may lie in other buckets."""
+    by = ["column_name", "y"]
+    along = Window.partitionBy(*by).orderBy("__bucket")
+    earlier = F.flatten(F.collect_list("before").over(along.rowsBetween(Window.unboundedPreceding, -1)))
+    later = F.flatten(F.collect_list("after").over(along.rowsBetween(1, Window.unboundedFollowing)))
+    beside = found.where("kind = 'edge'").select(
+        *by, "__bucket", F.when(F.size(earlier) > k, F.slice(earlier, -k, k)).otherwise(earlier).alias("earlier"),
+        F.slice(later, 1, k).alias("later"))
+    near = F.transform(F.concat("before", "after", "earlier", "later"), lambda v: F.abs(v - F.col("x")))
+    return (found.where("kind = 'open'").join(beside, [*by, "__bucket"]).join(F.broadcast(sizes), by)
+            .select(*by, "x", F.element_at(F.array_sort(near), F.least(F.lit(k), F.col("n_c") - 1).cast("int")).alias("r")))
 
 
 def mutual_information(df: DataFrame, features: Sequence[str], label: str = "Class",
@@ -134,35 +150,39 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "Cla
     base = _labelled_long(df, features, label)
     rows = base.groupBy("column_name").agg(F.count(F.lit(1)).alias("rows"))
     long = tie_broken_values(base, seed).persist()
-    sizes = long.groupBy("column_name", "y").agg(F.count(F.lit(1)).alias("n_c"))
-    long = (long.join(F.broadcast(sizes.where(F.col("n_c") > 1)), ["column_name", "y"])
-            .withColumn("k", F.least(F.lit(k), F.col("n_c") - 1)))
-    buckets = buckets_for(long, ["column_name"])
-    radius = knn_radius(long, ["column_name", "y"], "x", k, buckets).persist()
+    sizes = long.groupBy("column_name", "y").agg(F.count(F.lit(1)).alias("n_c")).where("n_c > 1").persist()
+    long = long.join(F.broadcast(sizes.select("column_name", "y")), ["column_name", "y"])
+    buckets = max(1, -(-(sizes.groupBy("column_name").agg(F.sum("n_c").alias("n")).agg(F.max("n")).first()[0] or 0)
+                       // ordered.BUCKET_ROWS))
+    cuts = bucket_cuts(long, ["column_name"], "x", buckets).persist() if buckets > 1 else None
+    found = (cut_at(long, cuts, ["column_name"], "x", buckets).groupBy("column_name", "__bucket")
+             .applyInArrow(bucket_neighbours(k, buckets - 1), NEIGHBOURS_SCHEMA).persist())
+    radius = _open_radius(found, sizes, k).persist()
 
     # m = #(x_j < x + r) - #(x_j <= x - r), over every kept row of any class.
     # A value repeated millions of times exhausts the noise: copies that stay equal
     # have r = 0 and count each other, m = #(x_j <= x) - #(x_j < x). Equal values of
     # a class share r and m, so (feature, class, value) identifies a probe.
-    points = radius.select("column_name", F.col("x").alias("v"))
+    points = long.select("column_name", F.col("x").alias("v"))
     apart = F.col("r") > 0
     probes = radius.select("column_name", "y", "x", (F.col("x") + F.col("r")).alias("v"),
                            F.lit(True).alias("upper"), apart.alias("strict")).unionByName(
         radius.select("column_name", "y", "x", (F.col("x") - F.col("r")).alias("v"),
                       F.lit(False).alias("upper"), (~apart).alias("strict")))
     counted = count_points_below(points, probes, ["column_name"], "v", "strict",
-                                 ["y", "x", "upper"], "below", buckets)
+                                 ["y", "x", "upper"], "below", buckets, cuts)
     within = (F.max(F.when(F.col("upper"), F.col("below")))
               - F.max(F.when(~F.col("upper"), F.col("below"))))
     probe_counts = counted.groupBy("column_name", "y", "x").agg(
         F.greatest(within, F.lit(1)).alias("m"))
-    per_row = radius.join(probe_counts, ["column_name", "y", "x"])
-    totals = per_row.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(digamma("k")).alias("pk"),
-        F.avg(digamma("n_c")).alias("pc"),
-        F.avg(digamma("m")).alias("pm"))
-    mi = F.greatest(F.lit(0.0), digamma("n") + F.col("pk") - F.col("pc") - F.col("pm"))
+    opened = radius.join(probe_counts, ["column_name", "y", "x"]).select("column_name", digamma("m").alias("psi"))
+    n = F.col("n_c")
+    totals = (found.where("kind = 'sum'").select("column_name", "psi").unionByName(opened)
+              .groupBy("column_name").agg(F.sum("psi").alias("pm"))
+              .join(sizes.groupBy("column_name").agg(
+                  F.sum(n).alias("n"), F.sum(n * digamma(F.least(F.lit(k), n - 1))).alias("pk"),
+                  F.sum(n * digamma(n)).alias("pc")), "column_name"))
+    mi = F.greatest(F.lit(0.0), digamma("n") + (F.col("pk") - F.col("pc") - F.col("pm")) / F.col("n"))
     allf = spark.createDataFrame([(f,) for f in features], "column_name string")
     out = (allf.join(rows, "column_name", "left").join(totals.select("column_name", mi.alias("mi")),
                                                         "column_name", "left")

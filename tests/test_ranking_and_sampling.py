@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fraudframe.functions.columns import digamma_value
@@ -75,6 +76,16 @@ def test_mutual_information_counts_copies_that_noise_cannot_separate(spark, monk
     assert math.isclose(got, _mi_brute(x, y), rel_tol=1e-9)
 
 
+def test_only_values_near_a_bucket_end_need_other_buckets():
+    rng = np.random.default_rng(8)
+    rows = pa.table({"x": rng.random(5000), "y": (rng.random(5000) < 0.2).astype(int)})
+    found = sel.bucket_neighbours(3, 2)((pa.scalar("x"), pa.scalar(1)), rows).to_pylist()
+    assert 0 < sum(r["kind"] == "open" for r in found) <= 12
+    assert [r["kind"] for r in found if r["psi"] is not None] == ["sum"]
+    whole = sel.bucket_neighbours(3, 0)((pa.scalar("x"), pa.scalar(0)), rows).to_pylist()
+    assert not [r for r in whole if r["kind"] == "open" and 0.01 < r["x"] < 0.99]
+
+
 def test_trees_of_any_depth_have_at_most_31_leaves(spark):
     rng = np.random.default_rng(6)
     x = rng.exponential(1, (1500, 2))
