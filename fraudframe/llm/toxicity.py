@@ -12,10 +12,12 @@ log-likelihoods per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +33,8 @@ DISCOUNT = 0.75
 # Twice the log-likelihood ratio at which a word's split between the classes is no chance (5 in 100 million).
 EVIDENCE = 30.0
 
-# Words with probabilities of their own are sent to every executor, 16 bytes for each. More than
-# these are never sent; the evidence asked for rises until they fit.
+# Words with probabilities of their own are sent to every executor, 16 bytes for each. If there are
+# more than these, they are sent in blocks of this size, one after the other.
 MODEL_WORDS = 4_000_000
 
 TOXIC_SCORE = 0.7
@@ -82,14 +84,29 @@ def _before(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return before
 
 
+def worst_windows(value: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Per text the largest mean over ``WINDOW_WORDS`` successive words."""
+    running = np.append(0.0, np.cumsum(value))
+    counts = np.diff(begins)
+    n = np.maximum(counts - WINDOW_WORDS + 1, 1)
+    text = np.repeat(np.arange(len(counts)), n)
+    start = np.arange(len(text)) - np.repeat(np.cumsum(n) - n - begins[:-1], n)
+    end = np.minimum(start + WINDOW_WORDS, begins[1:][text])
+    return np.maximum.reduceat((running[end] - running[start]) / WINDOW_WORDS, np.cumsum(n) - n)
+
+
 @dataclass
 class ToxicityModel:
-    """Log-likelihood differences of expressions, by ascending hash, and the scores that belong to differences."""
+    """Log-likelihood differences of expressions, by ascending hash, and the scores that belong to differences.
+
+    Where the expressions are too many to be sent at once, ``table`` holds them as (word, weight) rows instead.
+    """
 
     hashes: np.ndarray
     weights: np.ndarray
     values: np.ndarray
     shares: np.ndarray
+    table: DataFrame | None = None
 
     def differences(self, texts: pa.Array) -> np.ndarray:
         """Per text the largest mean difference over ``WINDOW_WORDS`` successive words."""
@@ -99,16 +116,73 @@ class ToxicityModel:
             for known in (*stems, hashes, pairs):
                 at = np.minimum(np.searchsorted(self.hashes, known), len(self.hashes) - 1)
                 value = np.where(self.hashes[at] == known, self.weights[at], value)
-        running = np.append(0.0, np.cumsum(value))
-        counts = np.diff(begins)
-        n = np.maximum(counts - WINDOW_WORDS + 1, 1)
-        text = np.repeat(np.arange(len(counts)), n)
-        start = np.arange(len(text)) - np.repeat(np.cumsum(n) - n - begins[:-1], n)
-        end = np.minimum(start + WINDOW_WORDS, begins[1:][text])
-        return np.maximum.reduceat((running[end] - running[start]) / WINDOW_WORDS, np.cumsum(n) - n)
+        return worst_windows(value, begins)
+
+
+def _blocks(table: DataFrame) -> Iterator[pd.DataFrame]:
+    """All rows by ascending ``word``, at most ``MODEL_WORDS`` at a time."""
+    last = None
+    while len(block := (table if last is None else table.where(F.col("word") > last)).orderBy("word").limit(MODEL_WORDS).toPandas()):
+        yield block
+        last = block["word"].max().item()
+
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        return np.interp(self.differences(texts), self.values, self.shares)
+def _by_hash(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    hashes = rows["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], rows["weight"].to_numpy(float)[order]
+
+
+def _places(hashes: np.ndarray, weights: np.ndarray):
+    """Where each text holds the expressions with these ascending ``hashes``, and their weights.
+
+    A place is four times the number of the word, plus 0 for a beginning, and more for what goes before it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            whole, stems, pairs, begins = expressions(piece.column("text"))
+            kinds = np.stack([*stems, whole, pairs], axis=1)
+            at = np.minimum(np.searchsorted(hashes, kinds), len(hashes) - 1)
+            word, kind = np.nonzero(hashes[at] == kinds)
+            borders = pa.array(np.searchsorted(word, begins).astype(np.int32))
+            place = (word - begins[np.searchsorted(begins, word, "right") - 1]) * 4 + kind
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("key"), pa.array(np.diff(begins)), pa.ListArray.from_arrays(borders, pa.array(place)),
+                 pa.ListArray.from_arrays(borders, pa.array(weights[at[word, kind]]))], ["key", "words", "places", "weights"])
+
+    return run
+
+
+def _measured(texts: DataFrame, model: ToxicityModel, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``texts`` with ``value`` in place of ``text``: what ``finish`` makes of their differences."""
+    kept = [c for c in texts.columns if c != "text"]
+    if model.table is None:
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in pieces(batches, "text"):
+                value = finish(model.differences(piece.column("text")))
+                yield pa.RecordBatch.from_arrays([*[piece.column(c) for c in kept], pa.array(value)], [*kept, "value"])
+
+        return texts.mapInArrow(measure, texts.select(*kept, F.lit(0.0).alias("value")).schema)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for words, places, weights in zip(*[batch.column(c) for c in ("words", "places", "weights")]):
+                place, value = places.values.to_numpy(), np.zeros(words.as_py())
+                order = np.argsort(place)  # of several weights for a word the last one stays
+                value[place[order] // 4] = weights.values.to_numpy()[order]
+                found.append(worst_windows(value, np.array([0, len(value)]))[0])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(finish(np.array(found, float)))], ["key", "value"])
+
+    key = F.sha2(F.coalesce("text", F.lit("")), 256).alias("key")
+    with Scratch(texts.sparkSession, "toxicity-places") as scratch:
+        found = [scratch.save(texts.select(key, "text").mapInArrow(
+            _places(*_by_hash(block)), "key string, words long, places array<long>, weights array<double>").dropDuplicates(["key"]), f"block{i}")
+            for i, block in enumerate(_blocks(model.table))]
+        whole = reduce(DataFrame.unionByName, found).groupBy("key").agg(
+            F.max("words").alias("words"), *[F.flatten(F.collect_list(c)).alias(c) for c in ("places", "weights")])
+        values = whole.mapInArrow(combine, "key string, value double")
+        return texts.select(*kept, key).join(values, "key").drop("key").checkpoint()
 
 
 def _distinct_contexts(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -191,15 +265,13 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
         share = total.t / (total.t + total.o)
         # Only pairs that would be evidence if ordinary texts lacked them are looked for in ordinary texts, in blocks.
         pairs = scratch.save(counts.where(kind == PAIR).where(F.col("t") * (-2 * np.log(share)) >= EVIDENCE), "pairs")
-        counts, last, block = counts.where(kind != PAIR), None, 0
-        while len(chosen := (pairs if last is None else pairs.where(F.col("word") > last)).orderBy("word").limit(MODEL_WORDS).toPandas()):
+        counts = counts.where(kind != PAIR)
+        for block, chosen in enumerate(_blocks(pairs)):
             hashes = np.sort(chosen["word"].to_numpy(np.int64).view(np.uint64))
             ordinary = (texts.where("toxic = 0").mapInArrow(_pair_contexts(hashes), "word long, context int").distinct()
                         .groupBy("word").agg(F.count("*").alias("n")))
-            first, last = chosen["word"].min().item(), chosen["word"].max().item()
-            both = pairs.where(F.col("word").between(first, last)).join(ordinary, "word", "left")
+            both = pairs.where(F.col("word").between(chosen["word"].min().item(), chosen["word"].max().item())).join(ordinary, "word", "left")
             counts = counts.unionByName(scratch.save(both.select("word", "t", F.coalesce("n", F.lit(0)).alias("o")), f"pairs{block}"))
-            block += 1
         both = F.col("t") + F.col("o")
         evidence = 2 * sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (both * s))).otherwise(0.0)
                            for c, s in (("t", share), ("o", 1 - share)))
@@ -207,33 +279,23 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
         likely = {c: (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * total[f"{c}_words"] * backoff) / total[c] for c in "to"}
         wide = F.when(kind == STEM, float(np.log(STEM_RATIO))).otherwise(float(np.log(WORD_RATIO)))
         model = scratch.save(counts.select("word", evidence.alias("evidence"), F.log(likely["t"] / likely["o"]).alias("weight"))
-                             .where(F.col("evidence") >= EVIDENCE).where(F.abs("weight") >= wide), "model")
-        least = EVIDENCE
-        while model.where(F.col("evidence") >= least).count() > MODEL_WORDS:
-            least *= 2
-        rows = model.where(F.col("evidence") >= least).select("word", "weight").toPandas()
-        order = np.argsort(rows["word"].to_numpy(np.int64).view(np.uint64))
-        fitted = ToxicityModel(rows["word"].to_numpy(np.int64).view(np.uint64)[order], rows["weight"].to_numpy(float)[order],
-                               np.zeros(1), np.zeros(1))
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in pieces(batches, "text"):
-                yield pa.RecordBatch.from_arrays([piece.column("toxic"), pa.array(np.round(fitted.differences(piece.column("text")), 2))],
-                                                 ["toxic", "value"])
-
-        bins = texts.mapInArrow(measure, "toxic int, value double").groupBy("value", "toxic").count().collect()
+                             .where(F.col("evidence") >= EVIDENCE).where(F.abs("weight") >= wide).select("word", "weight"), "model")
+        fitted = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(1), np.zeros(1))
+        if model.count() > MODEL_WORDS:
+            fitted.table = model.checkpoint()
+        else:
+            fitted.hashes, fitted.weights = _by_hash(model.toPandas())
+        bins = _measured(texts, fitted, lambda d: np.round(d, 2)).groupBy("value", "toxic").count().collect()
         fitted.values, fitted.shares = rising_shares([(b["value"], b["toxic"], b["count"]) for b in bins])
         return fitted
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, score) for every row, from its whole text. Null and empty texts score as texts of ordinary words."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
-            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(model.scores(piece.column("text")))], [id_column, "score"])
-
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(score, f"`{id_column}` long, score double")
+    values, shares = model.values, model.shares
+    scored = _measured(texts, model, lambda d: np.interp(d, values, shares))
+    return scored.select(F.col("id").alias(id_column), F.col("value").alias("score"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,6 +80,25 @@ def test_toxic_phrase_of_ordinary_words(spark, monkeypatch):
     assert again.hashes.tolist() == model.hashes.tolist() and np.allclose(again.weights, model.weights)
 
 
+def test_toxicity_uses_all_expressions_beyond_one_block(spark, monkeypatch):
+    # Made up: every toxic text has one of six words of its own, so that each word counts.
+    rng, rows = random.Random(7), [(600, None), (601, ""), (602, "word")]
+    for i in range(600):
+        words = [f"v{chr(97 + rng.randrange(20))}{chr(97 + rng.randrange(15))}" for _ in range(rng.randrange(5, 60))]
+        if i % 6 == 0:
+            words[rng.randrange(len(words))] = f"bad{chr(97 + i // 6 % 6) * 3}"
+        rows += [(i, " ".join(words))] * (1 + i % 2)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(500)], "doc_id long, toxic int")
+    model = train_toxicity(df, labels)
+    whole = sorted((r.doc_id, r.score) for r in score_toxicity(df, model).collect())
+    monkeypatch.setattr(toxicity, "MODEL_WORDS", len(model.hashes) // 3)
+    parts = sorted((r.doc_id, r.score) for r in score_toxicity(df, train_toxicity(df, labels)).collect())
+    assert len(model.hashes) >= 6 and len(parts) == len(rows)
+    assert np.allclose(np.array(parts, float), np.array(whole, float))
+    assert all((score >= 0.7) == (i % 6 == 0) for i, score in parts if i < 600)
+
+
 def test_odd_rows_and_missing_labels(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "word " * 40_000), (None, "no id"), (5, "é"), (5, "é")]
     df = spark.createDataFrame([(*r, 1.0) for r in rows], "doc_id long, text string, score double")
