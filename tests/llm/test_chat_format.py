@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -17,6 +18,12 @@ from fraudframe.llm.chat_format import (
 TEXTS = st.text(st.sampled_from("<|\\/>~n\n aé日turnend"), max_size=30)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def loaded_tokenizer():
+    """Reads the tokenizer file once, so that no timed example has to."""
+    return chat_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 @given(st.lists(st.tuples(TEXTS, TEXTS), max_size=5))
 def test_turns_survive_formatting(turns):
     assert read_turns(render(turns)[0]) == turns
