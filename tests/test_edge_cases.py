@@ -342,6 +342,22 @@ def test_count_points_below_strict_and_inclusive(spark):
         assert got[(i, False)] == int((pts <= v).sum())
 
 
+def test_bucket_search_counts_cuts_in_few_steps(spark):
+    import numpy as np
+
+    from fraudframe.operators.ordered import cut_at
+
+    values = [-1.0, 0.0, 0.5, 3.0, 17.25, 62.0, 63.0, 1e9, None]
+    df = spark.createDataFrame([(g, v) for g in ("a", "none") for v in values], "g string, v double")
+    for buckets in (2, 3, 44, 64, 300):
+        edges = [float(i // 2) for i in range(1, buckets)]
+        found = cut_at(df, spark.createDataFrame([("a", edges)], "g string, __cuts array<double>"), ["g"], "v", buckets)
+        assert {(r.g, r.v): r["__bucket"] for r in found.collect()} == {
+            (g, v): int(np.searchsorted(edges, v)) if g == "a" and v is not None else 0 for g in ("a", "none") for v in values}
+        # A comparison for every cut makes code too long to be compiled.
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("__cuts#") < 8 + 4 * buckets.bit_length()
+
+
 def test_denylist_joins_alike_with_and_without_broadcast(spark):
     rows = spark.createDataFrame([("t", 1), ("t", 2), ("t", None), ("u", 1), (None, 1)],
                                  "transaction_id string, customer_id bigint")
