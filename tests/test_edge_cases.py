@@ -450,3 +450,15 @@ def test_csv_types_come_from_all_values(spark, tmp_path):
     assert load_csv(spark, path, T.StructType.fromDDL(", ".join(f"{c} {k}" for c, k in kinds.items()))).first().id == 1.0
     with pytest.raises(SchemaMismatch):
         load_csv(spark, path, T.StructType.fromDDL(", ".join(f"{c} {k}" for c, k in (kinds | {"zip": "bigint"}).items())))
+
+
+def test_loss_cube_customers_stay_spread_over_tasks(spark):
+    from fraudframe.plans.profiling import cube_cells
+
+    rows = spark.range(2000).selectExpr(
+        "date '2031-01-01' AS day", "'PT' AS merchant_country", "'web' AS channel", "id AS customer_id",
+        "string(id) AS transaction_id", "1.0D AS Amount", "0L AS Class", "0L AS is_flagged")
+    sizes = (cube_cells(rows, 8).groupBy("is_payment", F.spark_partition_id().alias("task")).count()).collect()
+    for kind in (True, False):
+        tasks = [r["count"] for r in sizes if r.is_payment == kind]
+        assert len(tasks) == 8 and sum(tasks) == 8 * 2000 and max(tasks) < 4000
