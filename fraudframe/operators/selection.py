@@ -157,6 +157,8 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "Cla
     cuts = bucket_cuts(long, ["column_name"], "x", buckets).persist() if buckets > 1 else None
     found = (cut_at(long, cuts, ["column_name"], "x", buckets).groupBy("column_name", "__bucket")
              .applyInArrow(bucket_neighbours(k, buckets - 1), NEIGHBOURS_SCHEMA).persist())
+    # Several stages read this at once: without a job of its own they wait for each other or search again.
+    found.count()
     radius = _open_radius(found, sizes, k).persist()
 
     # m = #(x_j < x + r) - #(x_j <= x - r), over every kept row of any class.
